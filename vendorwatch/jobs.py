@@ -13,8 +13,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
 from vendorwatch.plans import audit as A
-from vendorwatch.settings import AUDIT, AuditSettings, run_key, work_dir
+from vendorwatch.plans import ingest as G
+from vendorwatch.schemas import CANONICAL_COLUMNS
+from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
 from vendorwatch.sources import tables as src
 from vendorwatch.sources.sinks import write_report_set, write_table
 from vendorwatch.operators import profile_columns
@@ -129,3 +134,138 @@ def audit_status(
     paths = write_report_set(reports, os.path.join(out_dir, "reports"))
     written = {name: spark.read.parquet(path) for name, path in paths.items()}
     return A.report_keys(written)
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def clean_ncmr(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """Live defect reports with normalised disposition, defect label and comment."""
+    return G.clean_ncmr(src.read_ncmr(spark, tables_dir), s)
+
+
+def loaded_ids(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """Inspection numbers already stored from the online system since the start date."""
+    return G.loaded_ids(src.read_history(spark, tables_dir), s)
+
+
+def online_canonical(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """Eligible export rows joined to their live defect reports, as canonical rows."""
+    return G.online_canonical(src.read_status(spark, tables_dir), clean_ncmr(spark, tables_dir, s), s)
+
+
+def _new_rows(spark: SparkSession, tables_dir: str, s: IngestSettings) -> DataFrame:
+    return G.new_inspections(
+        online_canonical(spark, tables_dir, s),
+        loaded_ids(spark, tables_dir, s),
+        src.read_offline(spark, tables_dir),
+        s,
+    )
+
+
+def new_inspections(
+    spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST, out_dir: str | None = None
+) -> DataFrame:
+    """The ingest job: new online inspections plus the offline list, cleaned into
+    the canonical columns, written as a table (replacing the previous output)
+    and returned as written."""
+    out = out_dir or work_dir(spark, "new_inspections", run_key(tables_dir, s))
+    write_table(_new_rows(spark, tables_dir, s), out)
+    return spark.read.parquet(out)
+
+
+def next_high_water_mark(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """The inspection-number mark for the next ingest run."""
+    return G.next_high_water_mark(_new_rows(spark, tables_dir, s), s)
+
+
+def ncmr_fanout(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """Report numbers that multiply export rows because several live reports carry them."""
+    return G.ncmr_fanout(src.read_status(spark, tables_dir), clean_ncmr(spark, tables_dir, s), s)
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """Why each export row was or was not loaded, counted per outcome."""
+    return G.ingest_reconciliation(src.read_status(spark, tables_dir), loaded_ids(spark, tables_dir, s), s)
+
+
+def status_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine export rows that cannot become complete canonical inspections.
+
+    Quarantined rows go to ``<out_dir>/quarantine`` and clean ones to
+    ``<out_dir>/clean``; the quarantine is returned as written.
+    """
+    out = out_dir or work_dir(spark, "status_validation", run_key(tables_dir))
+    bad, good = G.status_validation(src.read_status(spark, tables_dir))
+    write_table(bad, os.path.join(out, "quarantine"))
+    write_table(good, os.path.join(out, "clean"))
+    return spark.read.parquet(os.path.join(out, "quarantine"))
+
+
+def result_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspection numbers whose exported result disagrees with the stored one."""
+    return G.result_mismatches(src.read_status(spark, tables_dir), src.read_audit_columns(spark, tables_dir))
+
+
+def ncmr_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect report numbers no export row refers to."""
+    return G.ncmr_orphans(src.read_ncmr(spark, tables_dir), src.read_status(spark, tables_dir))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def load_new_inspections(
+    spark: SparkSession,
+    tables_dir: str,
+    s: IngestSettings = INGEST,
+    target: str | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Append the ingest result to the stored history and return the history after it.
+
+    The stored history is a Parquet table partitioned by ``load_id``; the
+    first run seeds it with the given history as ``load_id=base``. Each load
+    (re)writes only its own partition, numbering its rows after the largest
+    ``src_seq`` of all other partitions, so rerunning a stopped or finished
+    load with the same inputs replaces its rows instead of adding them twice.
+    """
+    target = target or work_dir(spark, "history", run_key(tables_dir))
+    load_id = load_id or run_key(tables_dir, s)
+    base = os.path.join(target, "load_id=base")
+    if not _exists(spark, os.path.join(base, "_SUCCESS")) or not _exists(spark, base):
+        write_table(src.read_history(spark, tables_dir), base)
+    stored = spark.read.parquet(target)
+    others = stored.where(F.col("load_id") != load_id).drop("load_id")
+    numbered = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), others)
+    write_table(numbered, os.path.join(target, f"load_id={load_id}"))
+    return spark.read.parquet(target).drop("load_id").select("src_seq", *CANONICAL_COLUMNS)
+
+
+def judge_changes(
+    spark: SparkSession, tables_dir: str, a: AuditSettings = AUDIT, s: IngestSettings = INGEST
+) -> DataFrame:
+    """Vendor items whose judgement changes when the new inspections are loaded.
+
+    The new rows are numbered after every stored row in order of (id, date,
+    item, vendor, inspector, lot), nulls first.
+    """
+    history = src.read_audit_columns(spark, tables_dir)
+    families = _families(spark, tables_dir)
+    order = ["id", "inspection_date", "item_number", "vendor", "inspector", "lot_number"]
+    added = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), history, order)
+    after_history = history.unionByName(added.select(*history.columns))
+    before = A.item_status(A.dedup_inspections(A.enrich_inspections(history, families, a), a), a)
+    after = A.item_status(A.dedup_inspections(A.enrich_inspections(after_history, families, a), a), a)
+    b = before.withColumnRenamed("judge", "judge_before")
+    f = after.withColumnRenamed("judge", "judge_after")
+    return (
+        b.join(f, "item_key", "full")
+        .where(~F.col("judge_before").eqNullSafe(F.col("judge_after")))
+        .select("item_key", "judge_before", "judge_after")
+    )
