@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from vendorwatch.plans import activity as V
 from vendorwatch.plans import audit as A
+from vendorwatch.plans import reports as R
 from vendorwatch.plans import ingest as G
 from vendorwatch.schemas import CANONICAL_COLUMNS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
@@ -136,6 +138,114 @@ def audit_status(
     return A.report_keys(written)
 
 
+def dedup_dropped_rows(
+    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, out_dir: str | None = None
+) -> DataFrame:
+    """Rows the de-duplication drops, each with the row kept in its place,
+    written apart (``out_dir``) for review and returned as written."""
+    out = out_dir or work_dir(spark, "dedup_dropped_rows", run_key(tables_dir, s))
+    write_table(A.dedup_dropped_rows(_enriched(spark, tables_dir, s), s), out)
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- activity
+
+
+def last_five_per_item(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """The newest inspections of every vendor item with their position."""
+    return V.last_five_per_item(_deduped(spark, tables_dir, s), s)
+
+
+def vendor_gap_days(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Position and days to the next newer record for every vendor timeline row."""
+    return V.vendor_gap_days(_timeline(spark, tables_dir, s), s)
+
+
+def current_pass_streak(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Each vendor item's current run of passed inspections."""
+    return V.current_pass_streak(_deduped(spark, tables_dir, s))
+
+
+def vendor_last_activity(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Each vendor's latest record and days idle, exemptions included."""
+    return V.vendor_last_activity(_timeline(spark, tables_dir, s), s)
+
+
+def vendor_idle_periods(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Every long stretch without records, per vendor."""
+    return V.vendor_idle_periods(_timeline(spark, tables_dir, s), s)
+
+
+def latest_per_vendor_item(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """The newest record of every vendor item with its age."""
+    return V.latest_per_vendor_item(_timeline(spark, tables_dir, s), s)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def vendor_scorecard(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Per vendor totals of de-duplicated inspections."""
+    return R.vendor_scorecard(_deduped(spark, tables_dir, s), s)
+
+
+def vendor_monthly_results(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Monthly inspections, rejects and reject rate per vendor."""
+    return R.vendor_monthly_results(_deduped(spark, tables_dir, s))
+
+
+def reject_code_counts(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Rejected inspections per vendor and reject code."""
+    return R.reject_code_counts(_deduped(spark, tables_dir, s))
+
+
+def inspector_monthly_load(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Monthly inspections and rejects per inspector."""
+    return R.inspector_monthly_load(_deduped(spark, tables_dir, s))
+
+
+def ncmr_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defect reports per workflow phase and normalised disposition."""
+    return R.ncmr_backlog(src.read_ncmr(spark, tables_dir))
+
+
+def defect_label_counts(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+    """Live defect reports per normalised defect label."""
+    return R.defect_label_counts(G.clean_ncmr(src.read_ncmr(spark, tables_dir), s))
+
+
+def unmapped_items(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Inspected vendor items without a product family."""
+    return R.unmapped_items(_enriched(spark, tables_dir, s))
+
+
+def family_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Materials mapped to more than one family, with the family that wins."""
+    return R.family_conflicts(src.read_product_family(spark, tables_dir))
+
+
+def item_spelling_variants(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Items stored under several raw spellings of one normalised item."""
+    return R.item_spelling_variants(src.read_audit_columns(spark, tables_dir), s)
+
+
+def history_duplicate_ids(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Online inspection numbers stored more than once."""
+    return R.history_duplicate_ids(src.read_audit_columns(spark, tables_dir), s)
+
+
+def offline_duplicate_groups(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Offline inspections entered more than once and the entry kept."""
+    return R.offline_duplicate_groups(_enriched(spark, tables_dir, s), s)
+
+
+def priority_list(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """One inspection-priority row per vendor item with a flag per audit list."""
+    timeline = _timeline(spark, tables_dir, s)
+    deduped = timeline.where(F.col("branch") < 2)
+    return R.priority_list(deduped, A.audit_reports(timeline, s))
+
+
 # ---------------------------------------------------------------- ingest
 
 

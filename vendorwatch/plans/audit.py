@@ -45,6 +45,7 @@ from vendorwatch.operators import (
     smallest_first,
     top_n,
     union_by_name,
+    winners,
 )
 from vendorwatch.schemas import AUDIT_COLUMNS, DEDUP_COLUMNS, ENRICHED_COLUMNS
 from vendorwatch.settings import AUDIT, AuditSettings
@@ -320,3 +321,25 @@ def report_keys(reports: dict[str, DataFrame]) -> DataFrame:
         for name in REPORT_NAMES
     ]
     return union_by_name(*parts)
+
+
+def dedup_dropped_rows(enriched: DataFrame, s: AuditSettings = AUDIT) -> DataFrame:
+    """Every enriched row the de-duplication drops, with the ``src_seq`` of the
+    row kept in its group.
+
+    Winners come from the same map-side-combined aggregate as
+    ``dedup_inspections``; rows meet their winner in a null-safe join on the
+    group, which adaptive execution splits if one group is very large.
+    """
+    grouped = with_branch(enriched, s).select("src_seq", "branch", "id", "inspection_date", *dedup_group_columns())
+    kept = winners(grouped, DEDUP_GROUP, dedup_sort_key(), "src_seq")
+    kept = kept.select(*[F.col(k).alias(f"w_{k}") for k in DEDUP_GROUP], "kept_src_seq")
+    cond = None
+    for k in DEDUP_GROUP:
+        c = grouped[k].eqNullSafe(kept[f"w_{k}"])
+        cond = c if cond is None else cond & c
+    return (
+        grouped.join(kept, cond, "inner")
+        .where(F.col("src_seq") != F.col("kept_src_seq"))
+        .select("src_seq", "branch", "id", "inspection_date", "kept_src_seq")
+    )
