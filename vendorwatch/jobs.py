@@ -23,6 +23,7 @@ from vendorwatch.plans import ingest as G
 from vendorwatch.schemas import CANONICAL_COLUMNS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
 from vendorwatch.sources import tables as src
+from vendorwatch.sources.workbooks import parse_status_rows
 from vendorwatch.sources.sinks import write_report_set, write_table
 from vendorwatch.operators import profile_columns
 
@@ -379,3 +380,11 @@ def judge_changes(
         .where(~F.col("judge_before").eqNullSafe(F.col("judge_after")))
         .select("item_key", "judge_before", "judge_after")
     )
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def parse_status_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed export rows from the raw rows of inspection-status workbooks."""
+    return parse_status_rows(src.read_sheet_rows(spark, tables_dir))
