@@ -20,8 +20,10 @@ from vendorwatch.plans import activity as V
 from vendorwatch.plans import audit as A
 from vendorwatch.plans import reports as R
 from vendorwatch.plans import ingest as G
+from vendorwatch.plans import approx as X
+from vendorwatch.plans import identity as I
 from vendorwatch.schemas import CANONICAL_COLUMNS
-from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
+from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, checkpoint_root, run_key, work_dir
 from vendorwatch.sources import tables as src
 from vendorwatch.sources.workbooks import parse_status_rows
 from vendorwatch.sources.sinks import write_report_set, write_table
@@ -388,3 +390,31 @@ def judge_changes(
 def parse_status_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed export rows from the raw rows of inspection-status workbooks."""
     return parse_status_rows(src.read_sheet_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+
+def approx_distinct_items(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Estimated distinct items inspected per vendor and month."""
+    return X.approx_distinct_items(_deduped(spark, tables_dir, s))
+
+
+def approx_gap_percentiles(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """Approximate median and 90th percentile of the days between a vendor's records."""
+    return X.approx_gap_percentiles(V.vendor_gap_days(_timeline(spark, tables_dir, s), s))
+
+
+def approx_heavy_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors holding a large share of all stored history rows."""
+    return X.heavy_vendors(src.read_table(spark, tables_dir, "inspection_history", columns=["vendor"]))
+
+
+# ---------------------------------------------------------------- supplier identities
+
+
+def vendor_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor codes grouped with every code and name they share rows with."""
+    checkpoint_root(spark)
+    history = src.read_table(spark, tables_dir, "inspection_history", columns=["vendor_code", "vendor"])
+    return I.vendor_identity_groups(history)
