@@ -22,12 +22,15 @@ from vendorwatch.plans import reports as R
 from vendorwatch.plans import ingest as G
 from vendorwatch.plans import approx as X
 from vendorwatch.plans import identity as I
-from vendorwatch.schemas import CANONICAL_COLUMNS
+from vendorwatch.schemas import CANONICAL_COLUMNS, TABLE_SCHEMAS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, checkpoint_root, run_key, work_dir
 from vendorwatch.sources import tables as src
 from vendorwatch.sources.workbooks import parse_status_rows
 from vendorwatch.sources.sinks import write_report_set, write_table
 from vendorwatch.operators import profile_columns
+from vendorwatch.streaming import history as SH
+from vendorwatch.streaming import ingest as SI
+from vendorwatch.streaming import runner as ST
 
 
 # ---------------------------------------------------------------- audit inputs
@@ -418,3 +421,90 @@ def vendor_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     history = src.read_table(spark, tables_dir, "inspection_history", columns=["vendor_code", "vendor"])
     return I.vendor_identity_groups(history)
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Each streaming job reads its arriving table as a file stream (a folder of
+# Parquet files, or the table itself by default), works off everything
+# available, and returns its output read back. State and checkpoint live in
+# ``out_dir`` (by default a folder under the shared checkpoint root named
+# after the inputs), so calling the job again resumes where it stopped.
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str, source: str | None, max_files: int | None):
+    return ST.read_stream(spark, source or ST.table_glob(tables_dir, name), TABLE_SCHEMAS[name], max_files)
+
+
+def stream_status_validation(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Quarantine bad export rows as they arrive."""
+    out = out_dir or work_dir(spark, "stream_status_validation", run_key(tables_dir, source))
+    stream = _stream_of(spark, tables_dir, "inspection_status", source, max_files)
+    return SI.status_validation_stream(stream, out)
+
+
+def stream_new_inspections(
+    spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST, out_dir: str | None = None,
+    source: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """The ingest over arriving export rows, appending canonical inspections."""
+    out = out_dir or work_dir(spark, "stream_new_inspections", run_key(tables_dir, source, s))
+    stream = _stream_of(spark, tables_dir, "inspection_status", source, max_files)
+    return SI.new_inspections_stream(
+        stream, src.read_ncmr(spark, tables_dir), src.read_history(spark, tables_dir),
+        src.read_offline(spark, tables_dir), out, s,
+    )
+
+
+def stream_parse_workbooks(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Parse workbook rows as they arrive, in any order."""
+    out = out_dir or work_dir(spark, "stream_parse_workbooks", run_key(tables_dir, source))
+    return SI.parse_workbooks_stream(_stream_of(spark, tables_dir, "sheet_rows", source, max_files), out)
+
+
+def stream_item_status(
+    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, out_dir: str | None = None,
+    source: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """The per-item judgement kept current as history rows arrive."""
+    out = out_dir or work_dir(spark, "stream_item_status", run_key(tables_dir, source, s))
+    stream = _stream_of(spark, tables_dir, "inspection_history", source, max_files)
+    return SH.item_status_stream(stream, _families(spark, tables_dir), out, s)
+
+
+def stream_vendor_last_seen(
+    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, out_dir: str | None = None,
+    source: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Each vendor's latest record and idle days kept current as history rows arrive."""
+    out = out_dir or work_dir(spark, "stream_vendor_last_seen", run_key(tables_dir, source, s))
+    stream = _stream_of(spark, tables_dir, "inspection_history", source, max_files)
+    return SH.vendor_last_seen_stream(stream, _families(spark, tables_dir), out, s)
+
+
+def stream_audit_status(
+    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, out_dir: str | None = None,
+    source: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """The six inspection-priority lists rewritten as history rows arrive."""
+    checkpoint_root(spark)
+    out = out_dir or work_dir(spark, "stream_audit_status", run_key(tables_dir, source, s))
+    stream = _stream_of(spark, tables_dir, "inspection_history", source, max_files)
+    return SH.audit_status_stream(stream, _families(spark, tables_dir), out, s)
+
+
+def stream_vendor_monthly_results(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Monthly inspections and rejects per vendor from arriving history rows,
+    late rows written apart to ``<out_dir>/late``."""
+    out = out_dir or work_dir(spark, "stream_vendor_monthly_results", run_key(tables_dir, source))
+    stream = _stream_of(spark, tables_dir, "inspection_history", source, max_files)
+    return SH.vendor_monthly_results_stream(stream, out)
