@@ -22,6 +22,7 @@ from vendorwatch.plans import reports as R
 from vendorwatch.plans import ingest as G
 from vendorwatch.plans import approx as X
 from vendorwatch.plans import identity as I
+from vendorwatch.plans import risk as K
 from vendorwatch.schemas import CANONICAL_COLUMNS, TABLE_SCHEMAS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, checkpoint_root, run_key, work_dir
 from vendorwatch.sources import tables as src
@@ -508,3 +509,18 @@ def stream_vendor_monthly_results(
     out = out_dir or work_dir(spark, "stream_vendor_monthly_results", run_key(tables_dir, source))
     stream = _stream_of(spark, tables_dir, "inspection_history", source, max_files)
     return SH.vendor_monthly_results_stream(stream, out)
+
+
+# ---------------------------------------------------------------- reject risk
+
+
+def reject_risk_scores(
+    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, r: K.RiskSettings = K.RISK
+) -> DataFrame:
+    """Per vendor item, the learnt probability that its next inspection is
+    rejected, highest risk first; the model's held-out AUC is in the column
+    ``held_out_auc``."""
+    checkpoint_root(spark)
+    deduped = _deduped(spark, tables_dir, s).checkpoint(eager=True)
+    scores, auc = K.reject_risk_scores(deduped, s.as_of, r)
+    return scores.withColumn("held_out_auc", F.lit(auc)).orderBy(F.col("risk").desc(), "item_key")

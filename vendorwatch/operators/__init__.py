@@ -9,6 +9,7 @@ from vendorwatch.operators.ordering import (
     positions_within,
     recency_order,
     recency_sort_key,
+    running_sums_within,
     smallest_first,
     top_n,
     winners,
@@ -61,6 +62,7 @@ __all__ = [
     "profile_columns",
     "recency_order",
     "recency_sort_key",
+    "running_sums_within",
     "smallest_first",
     "split_by_prefix",
     "top_n",

@@ -10,12 +10,13 @@ all rows) never lands whole in one task:
 * ``top_n`` uses a ``row_number() <= n`` filter, which Spark plans as a
   partial ``WindowGroupLimit`` before the shuffle and a final one after it.
 * ``positions_within`` numbers every row of a group by splitting the sorted
-  group into range-partitioned chunks and adding per-chunk offsets.
+  group into range-partitioned chunks and adding per-chunk offsets;
+  ``running_sums_within`` carries sums over earlier rows the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,7 +149,9 @@ def positions_within(
         ).alias("_offset"),
         *[F.lag(f"_last_{c}").over(w_chunks).alias(f"_carry_{c}") for c in previous],
     )
-    out = local.join(summary, [key, "_chunk"], "inner").withColumn(
+    summary = summary.withColumnRenamed(key, "_skey").withColumnRenamed("_chunk", "_schunk")
+    on = local[key].eqNullSafe(summary["_skey"]) & (local["_chunk"] == summary["_schunk"])
+    out = local.join(summary, on, "inner").drop("_skey", "_schunk").withColumn(
         position, (F.col("_offset") + F.col("_local")).cast("int")
     )
     for c in previous:
@@ -159,3 +162,47 @@ def positions_within(
     drop = ["_chunk", "_local", "_offset"]
     drop += [f"_lag_{c}" for c in previous] + [f"_carry_{c}" for c in previous]
     return out.drop(*drop)
+
+
+def running_sums_within(
+    df: DataFrame, key: str, order: Sequence[Column], sums: Mapping[str, Column], position: str = "position"
+) -> DataFrame:
+    """Add ``position`` (1-based, in ``order`` within ``key``) and, for each
+    ``name: expr`` in ``sums``, ``name``: the sum of ``expr`` over the
+    group's strictly earlier rows (0 at position 1).
+
+    Like ``positions_within``, rows are range-partitioned on ``(key,
+    order)`` so a hot key is split into contiguous chunks; each chunk sums
+    locally and a per-chunk total carries the sums of all earlier chunks of
+    the key. A null key is a group of its own. ``order`` must end in a
+    unique column.
+    """
+    w_local = Window.partitionBy(key, "_chunk").orderBy(*order)
+    before = w_local.rowsBetween(Window.unboundedPreceding, -1)
+    chunked = df.repartitionByRange(F.col(key), *order).withColumn("_chunk", F.spark_partition_id())
+    for name, expr in sums.items():
+        chunked = chunked.withColumn(f"_v_{name}", expr)
+    local = chunked.withColumn("_local", F.row_number().over(w_local))
+    for name in sums:
+        local = local.withColumn(f"_l_{name}", F.coalesce(F.sum(f"_v_{name}").over(before), F.lit(0)))
+
+    totals = local.groupBy(key, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums]
+    )
+    w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        key,
+        "_chunk",
+        F.coalesce(F.sum("_n").over(w_chunks), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_t_{name}").over(w_chunks), F.lit(0)).alias(f"_c_{name}") for name in sums],
+    )
+    totals = totals.withColumnRenamed(key, "_skey").withColumnRenamed("_chunk", "_schunk")
+    on = local[key].eqNullSafe(totals["_skey"]) & (local["_chunk"] == totals["_schunk"])
+    out = local.join(totals, on, "inner").drop("_skey", "_schunk").withColumn(
+        position, (F.col("_offset") + F.col("_local")).cast("int")
+    )
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_c_{name}") + F.col(f"_l_{name}"))
+    drop = ["_chunk", "_local", "_offset"]
+    drop += [f"_{p}_{name}" for name in sums for p in ("v", "l", "c")]
+    return out.drop(*drop)
