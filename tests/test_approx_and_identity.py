@@ -114,11 +114,11 @@ def test_identity_groups_match_union_find(spark, folder):
     assert got == expected
 
 
-def test_identity_groups_join_chains(spark):
+def test_identity_groups_join_chains(spark, scratch_dir):
     # Made-up codes and names: A-x-B-y-C form one chain, D stands alone.
     rows = [("C", "y"), ("B", "y"), ("B", " x "), ("A", "x"), ("D", "z"), ("D", None), (None, "z")]
     from vendorwatch.plans.identity import vendor_identity_groups
 
     history = spark.createDataFrame(rows, "vendor_code string, vendor string")
-    got = {r[0]: tuple(r[1:]) for r in vendor_identity_groups(history).collect()}
+    got = {r[0]: tuple(r[1:]) for r in vendor_identity_groups(history, scratch_dir).collect()}
     assert got == {"A": ("A", 3, 2), "B": ("A", 3, 2), "C": ("A", 3, 2), "D": ("D", 1, 1)}

@@ -55,7 +55,7 @@ def test_item_features_match_replay(spark, folder):
             assert g["label"] == (1.0 if r["results"] == "R" else 0.0)
 
 
-def test_model_ranks_rejecting_items_first(spark):
+def test_model_ranks_rejecting_items_first(spark, scratch_dir):
     # Made-up inspections: items of vendor V1 reject 60% of the time, items
     # of vendor V2 5%; the later period is held out.
     rng = random.Random(9)
@@ -69,7 +69,9 @@ def test_model_ranks_rejecting_items_first(spark):
     deduped = spark.createDataFrame(
         rows, "src_seq long, item_key string, vendor string, product_family_key string, inspection_date date, results string"
     )
-    scores, auc = K.reject_risk_scores(deduped, dt.date(2027, 1, 1), K.RiskSettings(cutoff=dt.date(2023, 6, 1)))
+    scores, auc = K.reject_risk_scores(
+        deduped, dt.date(2027, 1, 1), scratch_dir, K.RiskSettings(cutoff=dt.date(2023, 6, 1))
+    )
     assert auc > 0.7
     ranked = [r["vendor"] for r in scores.orderBy(F.col("risk").desc()).collect()]
     assert ranked[:30].count("V1") >= 25

@@ -24,10 +24,10 @@ from vendorwatch.plans import approx as X
 from vendorwatch.plans import identity as I
 from vendorwatch.plans import risk as K
 from vendorwatch.schemas import CANONICAL_COLUMNS, TABLE_SCHEMAS
-from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, checkpoint_root, run_key, work_dir
+from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
 from vendorwatch.sources import tables as src
 from vendorwatch.sources.workbooks import parse_status_rows
-from vendorwatch.sources.sinks import write_report_set, write_table
+from vendorwatch.sources.sinks import stage, write_report_set, write_table
 from vendorwatch.operators import profile_columns
 from vendorwatch.streaming import history as SH
 from vendorwatch.streaming import ingest as SI
@@ -127,7 +127,7 @@ def audit_status(
     """The audit job: profile the input, build the six lists, write them, and
     return them as (report, key) rows.
 
-    The timeline is checkpointed once to the shared checkpoint folder, so the
+    The timeline is staged once in ``<out_dir>/timeline``, so the
     six list writes reuse it instead of re-running the de-duplication, and a
     lost executor re-reads it instead of recomputing the lineage. Each list is
     written to ``<out_dir>/reports/<name>``, replacing the previous version;
@@ -138,7 +138,8 @@ def audit_status(
     write_table(profile_columns(history), os.path.join(out_dir, "profile"))
     timeline = A.activity_timeline(
         A.dedup_inspections(A.enrich_inspections(history, _families(spark, tables_dir), s), s), history, s
-    ).checkpoint(eager=True)
+    )
+    timeline = stage(timeline, os.path.join(out_dir, "timeline"))
     reports = A.audit_reports(timeline, s)
     paths = write_report_set(reports, os.path.join(out_dir, "reports"))
     written = {name: spark.read.parquet(path) for name, path in paths.items()}
@@ -419,9 +420,9 @@ def approx_heavy_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor codes grouped with every code and name they share rows with."""
-    checkpoint_root(spark)
+    scratch = work_dir(spark, "vendor_identity_groups", run_key(tables_dir))
     history = src.read_table(spark, tables_dir, "inspection_history", columns=["vendor_code", "vendor"])
-    return I.vendor_identity_groups(history)
+    return I.vendor_identity_groups(history, scratch)
 
 
 # ---------------------------------------------------------------- streaming
@@ -494,7 +495,6 @@ def stream_audit_status(
     source: str | None = None, max_files: int | None = None,
 ) -> DataFrame:
     """The six inspection-priority lists rewritten as history rows arrive."""
-    checkpoint_root(spark)
     out = out_dir or work_dir(spark, "stream_audit_status", run_key(tables_dir, source, s))
     stream = _stream_of(spark, tables_dir, "inspection_history", source, max_files)
     return SH.audit_status_stream(stream, _families(spark, tables_dir), out, s)
@@ -520,7 +520,7 @@ def reject_risk_scores(
     """Per vendor item, the learnt probability that its next inspection is
     rejected, highest risk first; the model's held-out AUC is in the column
     ``held_out_auc``."""
-    checkpoint_root(spark)
-    deduped = _deduped(spark, tables_dir, s).checkpoint(eager=True)
-    scores, auc = K.reject_risk_scores(deduped, s.as_of, r)
+    scratch = work_dir(spark, "reject_risk_scores", run_key(tables_dir, s, r))
+    deduped = stage(_deduped(spark, tables_dir, s), os.path.join(scratch, "deduped"))
+    scores, auc = K.reject_risk_scores(deduped, s.as_of, scratch, r)
     return scores.withColumn("held_out_auc", F.lit(auc)).orderBy(F.col("risk").desc(), "item_key")

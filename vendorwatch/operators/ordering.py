@@ -5,8 +5,8 @@ complete ordering ending in the unique ``src_seq``. Operators are written so a
 single hot key (one vendor, or one group of copies holding a large share of
 all rows) never lands whole in one task:
 
-* ``keep_first`` picks a winner with an aggregate, which Spark combines
-  map-side before the shuffle (one row per group per map task crosses it).
+* ``keep_first`` keeps ``row_number() = 1``; Spark limits each group map-side
+  before the shuffle (one row per group per map task crosses it).
 * ``top_n`` uses a ``row_number() <= n`` filter, which Spark plans as a
   partial ``WindowGroupLimit`` before the shuffle and a final one after it.
 * ``positions_within`` numbers every row of a group by splitting the sorted
@@ -79,20 +79,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], sort_key: Sequence[Column]) -
     smallest ``sort_key`` tuple. The sort key must end in a unique column so
     the winner is determined.
 
-    Implemented as ``min(struct(sort_key..., row))`` per group: the aggregate
-    is partially evaluated on the map side, so a group of millions of copies
-    sends one candidate per map task through the shuffle.
+    Written as ``row_number() = 1``, which Spark plans with a partial
+    ``WindowGroupLimit`` before the shuffle: each map task forwards only its
+    best row per group, so a group of millions of copies sends one candidate
+    per task through the shuffle, and no row is packed into a struct.
     """
-    cols = df.columns
-    packed = F.struct(
-        *[f.alias(f"k{i}") for i, f in enumerate(sort_key)],
-        F.struct(*[F.col(c) for c in cols]).alias("row"),
-    )
-    return (
-        df.groupBy(*keys)
-        .agg(F.min(packed).alias("_best"))
-        .select(*[F.col(f"_best.row.{c}").alias(c) for c in cols])
-    )
+    w = Window.partitionBy(*keys).orderBy(*sort_key)
+    return df.withColumn("_keep_rank", F.row_number().over(w)).where(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
 def winners(df: DataFrame, keys: Sequence[str], sort_key: Sequence[Column], value: str) -> DataFrame:

@@ -15,7 +15,7 @@ from vendorwatch.functions import month_of
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error at most 1/accuracy of the group size.
-PERCENTILE_ACCURACY = 10000
+PERCENTILE_ACCURACY = 1000
 
 
 def approx_distinct_items(deduped: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

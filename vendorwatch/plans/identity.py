@@ -6,16 +6,19 @@ supplier identities. Components are found by label propagation: every code
 starts with itself as label; each round, a name takes the smallest label of
 its codes and a code the smallest label of its names. Each round is two
 joins and two grouped minimums over the distinct edges; labels are
-checkpointed every round so the lineage stays one round deep, and the loop
+written under ``scratch`` every round so the lineage stays one round deep, and the loop
 stops when no label changes.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorwatch.functions import strip_whitespace
+from vendorwatch.sources.sinks import stage
 
 
 def identity_edges(history: DataFrame) -> DataFrame:
@@ -27,19 +30,21 @@ def identity_edges(history: DataFrame) -> DataFrame:
     )
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, scratch: str) -> DataFrame:
     """(vendor_code, label): the smallest code, in binary string order, of the
     code's connected component.
 
     Labels only ever decrease and are drawn from a finite set, so the loop
     always ends; it runs once more than the component's diameter in codes.
     """
-    edges = edges.checkpoint(eager=True)
+    edges = stage(edges, os.path.join(scratch, "edges"))
     labels = edges.select("vendor_code").distinct().withColumn("label", F.col("vendor_code"))
+    rounds = 0
     while True:
+        rounds += 1
         name_labels = edges.join(labels, "vendor_code").groupBy("name").agg(F.min("label").alias("label"))
         new = edges.join(name_labels, "name").groupBy("vendor_code").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
+        new = stage(new, os.path.join(scratch, f"labels_{rounds}"))
         changed = (
             new.alias("n")
             .join(labels.alias("o"), "vendor_code")
@@ -52,11 +57,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def vendor_identity_groups(history: DataFrame) -> DataFrame:
+def vendor_identity_groups(history: DataFrame, scratch: str) -> DataFrame:
     """One row per vendor code: its identity's smallest code and how many codes
     and names the identity holds."""
     edges = identity_edges(history)
-    labels = component_labels(edges)
+    labels = component_labels(edges, scratch)
     sizes = (
         edges.join(labels, "vendor_code")
         .groupBy("label")

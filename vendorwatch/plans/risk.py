@@ -21,6 +21,7 @@ has to fit in one task.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendorwatch.operators import running_sums_within, top_n
+from vendorwatch.sources.sinks import stage
 
 # Columns fed to the model, in order.
 FEATURES = [
@@ -205,14 +207,16 @@ def next_inspection_features(deduped: DataFrame, as_of: dt.date, s: RiskSettings
     )
 
 
-def reject_risk_scores(deduped: DataFrame, as_of: dt.date, s: RiskSettings = RISK) -> tuple[DataFrame, float]:
+def reject_risk_scores(
+    deduped: DataFrame, as_of: dt.date, scratch: str, s: RiskSettings = RISK
+) -> tuple[DataFrame, float]:
     """(per-item risk of rejecting the next inspection, held-out AUC).
 
-    The examples are built once and checkpointed; the model is evaluated on
+    The examples are built once and staged under ``scratch``; the model is evaluated on
     the held-out later period, then refitted on every example so the scores
     use all of the history.
     """
-    history = item_history_features(deduped, s).checkpoint(eager=True)
+    history = stage(item_history_features(deduped, s), os.path.join(scratch, "examples"))
     train, test = split_examples(history, s)
     auc = held_out_auc(fit(train, s), test)
     model = fit(with_group_rates(history, history, s), s)

@@ -26,3 +26,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def write_report_set(reports: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
     """Write each named report to ``<root>/<name>``, replacing the previous version."""
     return {name: write_table(df, os.path.join(root, name), fmt) for name, df in reports.items()}
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and return it read back.
+
+    Cuts the lineage at a shared, durable point: later stages that reuse the
+    result read it instead of recomputing it, and a lost executor costs a
+    re-read rather than a re-run of everything before. Unlike an eager RDD
+    checkpoint, the plan runs once and the copy is columnar.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,7 +28,7 @@ from vendorwatch.plans import activity as V
 from vendorwatch.plans import audit as A
 from vendorwatch.schemas import AUDIT_COLUMNS, DEDUP_COLUMNS, ENRICHED_COLUMNS, INSPECTION_HISTORY
 from vendorwatch.settings import AUDIT, AuditSettings
-from vendorwatch.sources.sinks import write_report_set
+from vendorwatch.sources.sinks import stage, write_report_set
 from vendorwatch.streaming.runner import (
     BatchStore,
     latest_version,
@@ -167,7 +167,8 @@ def audit_status_stream(
 
     The lists are built from every stored row (de-duplicated once per batch)
     and written to ``<out_dir>/reports/<name>``; the batch's timeline is
-    checkpointed so the six lists share one de-duplication. Returns the lists as
+    staged in ``<out_dir>/timeline`` so the six lists share one
+    de-duplication. Returns the lists as
     (report, key) rows after catching up.
     """
     spark = stream.sparkSession
@@ -177,7 +178,7 @@ def audit_status_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived.write(_timeline_rows(batch, families, s), batch_id)
-        timeline = _stored_timeline(arrived.upto(batch_id), s).checkpoint(eager=True)
+        timeline = stage(_stored_timeline(arrived.upto(batch_id), s), os.path.join(out_dir, "timeline"))
         write_report_set(A.audit_reports(timeline, s), reports_dir)
 
     run_until_caught_up(stream, on_batch, out_dir, "audit_status")
