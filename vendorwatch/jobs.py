@@ -524,3 +524,16 @@ def reject_risk_scores(
     deduped = stage(_deduped(spark, tables_dir, s), os.path.join(scratch, "deduped"))
     scores, auc = K.reject_risk_scores(deduped, s.as_of, scratch, r)
     return scores.withColumn("held_out_auc", F.lit(auc)).orderBy(F.col("risk").desc(), "item_key")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def reinspection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-inspection export rows per supplier and result."""
+    return R.reinspection_summary(src.read_status(spark, tables_dir))
+
+
+def lot_age_at_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from manufacture to inspection per vendor."""
+    return R.lot_age_at_inspection(src.read_history(spark, tables_dir))

@@ -16,6 +16,7 @@ from vendorwatch.functions import (
     normalize_disposition,
     normalize_key,
     starts_with,
+    strip_whitespace,
 )
 from vendorwatch.functions.expressions import NULL_MATERIAL_TOKEN
 from vendorwatch.operators import flag_membership, largest_first
@@ -175,3 +176,41 @@ def priority_list(deduped: DataFrame, reports: dict[str, DataFrame]) -> DataFram
     return flagged.select(
         "vendor", "item_number", "item_key", "judge", "functional_reject", "vendor_overdue", "established", "stale"
     )
+
+
+def reinspection_summary(status: DataFrame) -> DataFrame:
+    """Export rows flagged as re-inspections, which the ingest leaves out:
+    per supplier name and export result, rows, distinct inspection numbers
+    and the first and last date."""
+    return (
+        status.where(F.col("re_inspection") == "Yes")
+        .groupBy("supplier_name", "result")
+        .agg(
+            _count("rows"),
+            F.count_distinct("inspection_number").alias("inspections"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+        )
+    )
+
+
+def lot_age_at_inspection(history: DataFrame) -> DataFrame:
+    """Per vendor (white space trimmed): passed or failed rows with both a
+    manufacture and an inspection date, the mean and greatest days from
+    manufacture to inspection, and rows inspected before their manufacture
+    month began (a data-entry error)."""
+    rows = history.where(
+        F.col("results").isin("A", "R")
+        & F.col("manufacture_date").isNotNull()
+        & F.col("inspection_date").isNotNull()
+    ).select(strip_whitespace("vendor").alias("vendor"), F.datediff("inspection_date", "manufacture_date").alias("age"))
+    return (
+        rows.where(F.col("vendor").isNotNull())
+        .groupBy("vendor")
+        .agg(
+            _count("rows"),
+            F.avg("age").alias("mean_age_days"),
+            F.max("age").alias("max_age_days"),
+            _count("inspected_before_manufacture", F.col("age") < 0),
+        )
+    )
