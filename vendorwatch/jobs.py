@@ -248,8 +248,13 @@ def offline_duplicate_groups(spark: SparkSession, tables_dir: str, s: AuditSetti
 
 
 def priority_list(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
-    """One inspection-priority row per vendor item with a flag per audit list."""
-    timeline = _timeline(spark, tables_dir, s)
+    """One inspection-priority row per vendor item with a flag per audit list.
+
+    The timeline feeds the item list and five other lists, so it is staged
+    once under the job's folder and read back by each.
+    """
+    scratch = work_dir(spark, "priority_list", run_key(tables_dir, s))
+    timeline = stage(_timeline(spark, tables_dir, s), os.path.join(scratch, "timeline"))
     deduped = timeline.where(F.col("branch") < 2)
     return R.priority_list(deduped, A.audit_reports(timeline, s))
 
@@ -371,17 +376,30 @@ def judge_changes(
     """Vendor items whose judgement changes when the new inspections are loaded.
 
     The new rows are numbered after every stored row in order of (id, date,
-    item, vendor, inspector, lot), nulls first.
+    item, vendor, inspector, lot), nulls first. Only items sharing a
+    de-duplication group with a new row can change, so both judgements are
+    computed for those items alone, from every row of the groups reaching them.
+    The new rows are staged under the job's folder, so the ingest runs once;
+    the stored rows are re-read and enriched where needed, which is a scan
+    and a broadcast lookup.
     """
     history = src.read_audit_columns(spark, tables_dir)
     families = _families(spark, tables_dir)
     order = ["id", "inspection_date", "item_number", "vendor", "inspector", "lot_number"]
+    scratch = work_dir(spark, "judge_changes", run_key(tables_dir, a, s))
     added = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), history, order)
-    after_history = history.unionByName(added.select(*history.columns))
-    before = A.item_status(A.dedup_inspections(A.enrich_inspections(history, families, a), a), a)
-    after = A.item_status(A.dedup_inspections(A.enrich_inspections(after_history, families, a), a), a)
-    b = before.withColumnRenamed("judge", "judge_before")
-    f = after.withColumnRenamed("judge", "judge_after")
+    added = stage(added, os.path.join(scratch, "added"))
+    stored = A.with_group_id(A.enrich_inspections(history, families, a), a).withColumn("_new", F.lit(False))
+    fresh = A.with_group_id(A.enrich_inspections(added.select(*history.columns), families, a), a)
+    fresh = fresh.withColumn("_new", F.lit(True))
+    rows = stored.unionByName(fresh)
+    touched = fresh.select(A.GROUP_ID).distinct()
+    keys, scope = A.rows_for_keys(rows, touched, "item_key")
+    enriched_cols = [c for c in stored.columns if c not in ("branch", A.GROUP_ID, "_new")]
+    before = A.item_status(A.dedup_inspections(scope.where(~F.col("_new")).select(*enriched_cols), a), a)
+    after = A.item_status(A.dedup_inspections(scope.select(*enriched_cols), a), a)
+    b = before.join(keys, "item_key", "left_semi").withColumnRenamed("judge", "judge_before")
+    f = after.join(keys, "item_key", "left_semi").withColumnRenamed("judge", "judge_after")
     return (
         b.join(f, "item_key", "full")
         .where(~F.col("judge_before").eqNullSafe(F.col("judge_after")))

@@ -133,6 +133,32 @@ def dedup_sort_key() -> list[Column]:
     ]
 
 
+GROUP_ID = "_group"
+
+
+def with_group_id(enriched: DataFrame, s: AuditSettings = AUDIT) -> DataFrame:
+    """Branched rows with ``_group``: a hash of their de-duplication group.
+
+    Two groups that share a hash are only ever treated as one when choosing
+    which keys to recompute, which can widen that work but never changes a
+    result: the de-duplication itself runs on the exact group columns.
+    """
+    return with_branch(enriched, s).withColumn(GROUP_ID, F.xxhash64(*dedup_group_columns()))
+
+
+def rows_for_keys(rows: DataFrame, touched: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(keys whose result new rows can change, every row of every group reaching them).
+
+    ``rows`` carry ``_group``; ``touched`` holds the groups of the new rows.
+    A key can only change if one of its rows shares a group with a new row,
+    and its de-duplicated rows come only from groups holding one of its
+    rows, so recomputing those keys from those groups alone is exact.
+    """
+    keys = rows.join(touched, GROUP_ID, "left_semi").select(key).where(F.col(key).isNotNull()).distinct()
+    groups = rows.join(keys, key, "left_semi").select(GROUP_ID).distinct()
+    return keys, rows.join(groups, GROUP_ID, "left_semi")
+
+
 def dedup_inspections(enriched: DataFrame, s: AuditSettings = AUDIT) -> DataFrame:
     """One online row per inspection number and one offline row per offline key.
 

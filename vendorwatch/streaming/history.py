@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,25 +39,14 @@ from vendorwatch.streaming.runner import (
     write_once,
 )
 
-GROUP = "_group"
-
-
-def group_id() -> Column:
-    """A hash of a branched row's de-duplication group.
-
-    Two groups that share a hash are only ever treated as one when deciding
-    which keys to recompute, which can widen the work but never the result:
-    the de-duplication itself runs on the exact group columns.
-    """
-    return F.xxhash64(*A.dedup_group_columns())
+GROUP = A.GROUP_ID
 
 
 def _timeline_rows(batch: DataFrame, families: DataFrame, s: AuditSettings) -> DataFrame:
     """The batch as stored timeline rows: enriched inspections with their
     branch and group, and exemption rows, each alone in its group."""
     history = batch.select("src_seq", *AUDIT_COLUMNS)
-    inspected = A.with_branch(A.enrich_inspections(history, families, s), s)
-    inspected = inspected.withColumn(GROUP, group_id()).select(*DEDUP_COLUMNS, GROUP)
+    inspected = A.with_group_id(A.enrich_inspections(history, families, s), s).select(*DEDUP_COLUMNS, GROUP)
     exempt = A.exempt_rows(history, s).withColumn(GROUP, F.xxhash64(F.lit(EXEMPT), F.col("src_seq")))
     return union_by_name(inspected, exempt.select(*DEDUP_COLUMNS, GROUP))
 
@@ -73,19 +62,6 @@ def _stored_timeline(stored: DataFrame, s: AuditSettings) -> DataFrame:
     return union_by_name(A.dedup_inspections(inspected, s).select(*DEDUP_COLUMNS), exempt)
 
 
-def _rows_for_keys(stored: DataFrame, touched: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(keys a batch can change, all stored rows of every group reaching them).
-
-    ``touched`` holds the groups of the batch's rows. The keys are those of
-    any stored row in a touched group; the rows are every stored row in a
-    group that has a row with one of those keys, so the de-duplication of
-    those groups sees all their members.
-    """
-    keys = stored.join(touched, GROUP, "left_semi").select(key).where(F.col(key).isNotNull()).distinct()
-    groups = stored.join(keys, key, "left_semi").select(GROUP).distinct()
-    return keys, stored.join(groups, GROUP, "left_semi")
-
-
 def _merge(previous: DataFrame, keys: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     """The previous result with the recomputed keys replaced by ``fresh``."""
     return previous.join(keys, key, "left_anti").unionByName(fresh.join(keys, key, "left_semi"))
@@ -116,7 +92,7 @@ def item_status_stream(
         arrived.write(_timeline_rows(batch, families, s), batch_id)
         inspected = arrived.upto(batch_id).where(F.col("branch") != EXEMPT)
         touched = arrived.batch(batch_id).where(F.col("branch") != EXEMPT).select(GROUP).distinct()
-        keys, scope = _rows_for_keys(inspected, touched, "item_key")
+        keys, scope = A.rows_for_keys(inspected, touched, "item_key")
         deduped = A.dedup_inspections(scope.select(*ENRICHED_COLUMNS), s)
         fresh = A.item_status(deduped, s)
         merged = _merge(previous_version(spark, root, batch_id, schema), keys, fresh, "item_key")
@@ -148,7 +124,7 @@ def vendor_last_seen_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived.write(_timeline_rows(batch, families, s), batch_id)
         touched = arrived.batch(batch_id).select(GROUP).distinct()
-        keys, scope = _rows_for_keys(arrived.upto(batch_id), touched, "vendor")
+        keys, scope = A.rows_for_keys(arrived.upto(batch_id), touched, "vendor")
         fresh = V.vendor_last_activity(_stored_timeline(scope, s), s)
         merged = _merge(previous_version(spark, root, batch_id, schema), keys, fresh, "vendor")
         publish_version(merged.select(*schema.fieldNames()), root, batch_id)
