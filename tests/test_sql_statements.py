@@ -8,9 +8,9 @@ import pytest
 
 from conftest import rows_of_duckdb, rows_of_spark, tables
 from vendorwatch import jobs
-from vendorwatch.plans import reference_sql, reference_sql_names
+from vendorwatch.plans import sql_statement, sql_statement_names
 
-NAMES = reference_sql_names()
+NAMES = sql_statement_names()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -18,6 +18,6 @@ NAMES = reference_sql_names()
 def test_query_matches_statement(spark, name, folder):
     tables_dir = tables(folder)
     df = getattr(jobs, name)(spark, tables_dir)
-    cols, expected = rows_of_duckdb(reference_sql(name), tables_dir)
+    cols, expected = rows_of_duckdb(sql_statement(name), tables_dir)
     assert df.columns == cols
     assert rows_of_spark(df) == expected

@@ -19,7 +19,7 @@ import pytest
 
 from conftest import rows_of_duckdb, rows_of_spark, tables
 from vendorwatch import jobs
-from vendorwatch.plans import reference_sql
+from vendorwatch.plans import sql_statement
 
 
 class Landing:
@@ -102,7 +102,7 @@ def test_audit_status_stream_equals_batch(spark, folder, scratch_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_vendor_monthly_results_stream_independent_of_batches(spark, folder):
     d = tables(folder)
-    cols, expected = rows_of_duckdb(reference_sql("stream_vendor_monthly_results"), d)
+    cols, expected = rows_of_duckdb(sql_statement("stream_vendor_monthly_results"), d)
     pieces = _pieces(_history(folder), 6)
 
     def run(source, out):

@@ -24,17 +24,17 @@ def _sql_path(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement of query ``name``, with any shared steps it builds on."""
     with open(_sql_path(name), encoding="utf-8") as fh:
         text = fh.read()
     first, _, rest = text.partition("\n")
     if first.startswith("-- after:"):
-        return reference_sql(first.split(":", 1)[1].strip()) + rest
+        return sql_statement(first.split(":", 1)[1].strip()) + rest
     return text
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all queries that have a SQL statement (shared bases excluded)."""
     names = []
     for d in _SQL_DIRS:
