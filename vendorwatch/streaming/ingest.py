@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorwatch.plans import ingest as G
-from vendorwatch.schemas import INSPECTION_STATUS, PARSED_STATUS, SHEET_ROWS, STATUS_COLUMNS
+from vendorwatch.schemas import INSPECTION_STATUS, PARSED_STATUS, SHEET_ROWS
 from vendorwatch.settings import INGEST, IngestSettings
 from vendorwatch.sources.workbooks import HEADER_ROW, parse_status_rows
 from vendorwatch.streaming.runner import BatchStore, run_until_caught_up, write_once
@@ -67,7 +67,9 @@ def new_inspections_stream(
     fixed at the first start (``<out_dir>/static``), so restarts and later
     batches judge rows against the same state. An eligible export row that
     equals one from an earlier batch is dropped (copies count once, as in
-    the batch ingest); the offline list is appended once, with batch 0.
+    the batch ingest); only earlier rows sharing an inspection number with
+    the batch reach the comparison's shuffle; the store itself is only
+    scanned. The offline list is appended once, with batch 0.
     Output: ``<out_dir>/rows/batch_id=<n>``.
     """
     spark = stream.sparkSession
@@ -84,7 +86,10 @@ def new_inspections_stream(
     rows = BatchStore(spark, os.path.join(out_dir, "rows"), rows_schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = G.eligible_export(batch, s).subtract(seen.before(batch_id))
+        eligible = G.eligible_export(batch, s)
+        numbers = eligible.select("inspection_number").distinct()
+        earlier = seen.before(batch_id).join(numbers, "inspection_number", "left_semi")
+        fresh = eligible.subtract(earlier)
         seen.write(fresh, batch_id)
         online = G.online_canonical(seen.batch(batch_id), clean, s)
         offline_rows = offline if batch_id == 0 else offline.where(F.lit(False))
@@ -110,7 +115,8 @@ def parse_workbooks_stream(stream: DataFrame, out_dir: str, header_row: int = HE
     rows = BatchStore(spark, os.path.join(out_dir, "rows"), PARSED_STATUS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = seen.before(batch_id)
+        files = batch.select("file_name").distinct()
+        earlier = seen.before(batch_id).join(files, "file_name", "left_semi")
         fresh = batch.dropDuplicates(ROW_KEY).join(earlier.select(*ROW_KEY), ROW_KEY, "left_anti")
         seen.write(fresh, batch_id)
         now = seen.batch(batch_id)
@@ -119,7 +125,9 @@ def parse_workbooks_stream(stream: DataFrame, out_dir: str, header_row: int = HE
         data_now = now.where(F.col("row_number") > header_row).join(
             headers.select("file_name"), "file_name", "left_semi"
         )
-        data_held = earlier.where(F.col("row_number") > header_row).join(new_headers, "file_name", "left_semi")
+        data_held = (
+            seen.before(batch_id).where(F.col("row_number") > header_row).join(new_headers, "file_name", "left_semi")
+        )
         ready = data_now.unionByName(data_held)
         needed = headers.join(ready.select("file_name").distinct(), "file_name", "left_semi")
         rows.write(parse_status_rows(ready.unionByName(needed), header_row), batch_id)
