@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from vendorwatch.functions import (
     concat_strict,
     month_of,
-    normalize_defect_code,
     normalize_disposition,
     normalize_key,
     starts_with,
