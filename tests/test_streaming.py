@@ -169,3 +169,61 @@ def test_parse_workbooks_stream_rows_in_any_order(spark, folder):
         return jobs.stream_parse_workbooks(spark, d, out_dir=out, source=source, max_files=1)
 
     _same(_run_in_two_parts(run, pieces, 2), jobs.parse_status_workbooks(spark, d))
+
+
+class _Crash(RuntimeError):
+    pass
+
+
+def _crash_once(monkeypatch, module, name, after_calls):
+    """Make ``module.name`` raise on its ``after_calls``-th call, once: a job
+    stopped halfway through a batch, after part of the batch's writes."""
+    original = getattr(module, name)
+    calls = {"n": 0}
+
+    def wrapped(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == after_calls:
+            raise _Crash("stopped for the test")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, wrapped)
+    return original
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_new_inspections_stream_survives_a_stop_mid_batch(spark, folder, scratch_dir, monkeypatch):
+    from vendorwatch.streaming import ingest as SI
+
+    d = tables(folder)
+    status = pq.read_table(os.path.join(d, "inspection_status.parquet"))
+    landing = Landing()
+    for p in _pieces(status, 3) + [status.slice(0, 25)]:
+        landing.add(p)
+    out = tempfile.mkdtemp(prefix="vw-stream-out-")
+    # The first call finds the output schema; the third, in the second batch,
+    # stops it after recording its rows as seen and before writing its output.
+    _crash_once(monkeypatch, SI.G, "new_inspections", 3)
+    with pytest.raises(Exception):
+        jobs.stream_new_inspections(spark, d, out_dir=out, source=landing.dir, max_files=1)
+    monkeypatch.undo()
+    got = jobs.stream_new_inspections(spark, d, out_dir=out, source=landing.dir, max_files=1)
+    _same(got, jobs.new_inspections(spark, d, out_dir=scratch_dir))
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_item_status_stream_survives_a_stop_mid_batch(spark, folder, monkeypatch):
+    from vendorwatch.streaming import history as SH
+
+    d = tables(folder)
+    landing = Landing()
+    for p in _pieces(_history(folder), 4):
+        landing.add(p)
+    out = tempfile.mkdtemp(prefix="vw-stream-out-")
+    # The third batch stops after storing its rows, before publishing the new judgement.
+    _crash_once(monkeypatch, SH, "publish_version", 3)
+    with pytest.raises(Exception):
+        jobs.stream_item_status(spark, d, out_dir=out, source=landing.dir, max_files=1)
+    monkeypatch.undo()
+    got = jobs.stream_item_status(spark, d, out_dir=out, source=landing.dir, max_files=1)
+    _same(got, jobs.item_status(spark, d))
