@@ -66,19 +66,19 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate state.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when the session
-    names none (a local run) is a fresh local folder made once per Spark
-    context.
+    This is the cluster's ``spark.checkpoint.dir``, or else the folder the
+    context was given with ``setCheckpointDir`` (which is per context, so
+    state kept there is not found again by a later session). Only when the
+    session names neither (a local run) is a fresh local folder made once
+    per Spark context.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = _LOCAL_ROOTS.get(id(sc))
         if root is None:
             root = tempfile.mkdtemp(prefix="vendorwatch-")
             _LOCAL_ROOTS[id(sc)] = root
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     return root
 
 
