@@ -184,15 +184,14 @@ def counted_rows(history: DataFrame) -> DataFrame:
 def prefix_max_before(df: DataFrame, order: str, value: str, out: str, buckets: int) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
 
-    ``order`` must be unique. The rows are cut into ``buckets`` contiguous
-    ranges of ``order``; each range takes a running maximum locally, and a
-    table of one maximum per range (``buckets`` rows, broadcast) carries the
-    maximum of all earlier ranges in. No task ever holds more than one range.
+    ``order`` must be unique. The rows are range-partitioned on ``order``
+    into ``buckets`` contiguous ranges (bounds sampled from the data, so
+    uneven ``order`` values still give even ranges); each range takes a
+    running maximum locally, and a table of one maximum per range
+    (``buckets`` rows, broadcast) carries the maximum of all earlier ranges
+    in. No task ever holds more than one range.
     """
-    lo = df.agg(F.min(order)).scalar()
-    hi = df.agg(F.max(order)).scalar()
-    width = ((hi - lo) / F.lit(buckets) + 1).cast("long")
-    ranged = df.withColumn("_bucket", ((F.col(order) - lo) / width).cast("long"))
+    ranged = df.repartitionByRange(buckets, F.col(order)).withColumn("_bucket", F.spark_partition_id())
     local = ranged.withColumn(
         "_local",
         F.max(value).over(
