@@ -86,3 +86,15 @@ def test_reject_risk_scores_job_covers_every_dated_item(spark):
     risks = [r["risk"] for r in df.collect()]
     assert all(0.0 <= x <= 1.0 for x in risks)
     assert risks == sorted(risks, reverse=True)
+
+
+def test_training_rates_leave_out_the_row_itself(spark):
+    # Made-up examples: one vendor with three rows, one with one row.
+    rows = [("V1", "F", 1.0, "R"), ("V1", "F", 0.0, "A"), ("V1", "G", 0.0, "A"), ("V2", "G", 1.0, "R")]
+    train = spark.createDataFrame(rows, "vendor string, product_family_key string, label double, results string")
+    got = K.with_group_rates(train, train, K.RISK, leave_one_out=True).collect()
+    base, w = 0.5, 10 * K.RISK.prior_weight
+    for r in got:
+        same = [x for x in rows if x[0] == r["vendor"]]
+        rejects = sum(x[2] for x in same) - r["label"]
+        assert r["vendor_reject_rate"] == pytest.approx((rejects + base * w) / (len(same) - 1 + w))

@@ -76,14 +76,6 @@ def base_rate(examples: DataFrame) -> F.Column:
     return examples.agg(F.avg(_rejected())).scalar()
 
 
-def group_rates(train: DataFrame, key: str, base: F.Column, weight: float, name: str) -> DataFrame:
-    """Smoothed reject rate per ``key`` over ``train`` (one row per key,
-    aggregated map-side first)."""
-    return train.groupBy(key).agg(
-        _smoothed(F.sum(_rejected()), F.count(F.lit(1)), base, weight).alias(name)
-    )
-
-
 def item_history_features(deduped: DataFrame, s: RiskSettings = RISK) -> DataFrame:
     """One row per dated inspection with the item features known before it.
 
@@ -134,18 +126,27 @@ def item_history_features(deduped: DataFrame, s: RiskSettings = RISK) -> DataFra
     )
 
 
-def with_group_rates(examples: DataFrame, train: DataFrame, s: RiskSettings = RISK) -> DataFrame:
-    """Attach vendor and family reject rates learnt from ``train``; unseen
-    vendors and families get the overall rate."""
+def with_group_rates(
+    examples: DataFrame, train: DataFrame, s: RiskSettings = RISK, leave_one_out: bool = False
+) -> DataFrame:
+    """Attach vendor and family reject rates learnt from ``train``, smoothed
+    towards the overall rate (unseen vendors and families get that rate).
+
+    With ``leave_one_out`` the examples are ``train`` itself and each
+    example's own label is taken out of its group's counts, so a training
+    row never sees its own outcome through the rate.
+    """
     base = base_rate(train)
-    vendor = group_rates(train, "vendor", base, 10 * s.prior_weight, "vendor_reject_rate")
-    family = group_rates(train, "product_family_key", base, 10 * s.prior_weight, "family_reject_rate")
-    return (
-        examples.join(vendor, "vendor", "left")
-        .join(family, "product_family_key", "left")
-        .withColumn("vendor_reject_rate", F.coalesce("vendor_reject_rate", base))
-        .withColumn("family_reject_rate", F.coalesce("family_reject_rate", base))
-    )
+    weight = F.lit(10 * s.prior_weight)
+    out = examples
+    for key, name in (("vendor", "vendor_reject_rate"), ("product_family_key", "family_reject_rate")):
+        counts = train.groupBy(key).agg(F.sum(_rejected()).alias("_r"), F.count(F.lit(1)).alias("_n"))
+        out = out.join(counts, key, "left")
+        rejects, total = F.coalesce(F.col("_r"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
+        if leave_one_out:
+            rejects, total = rejects - F.col("label"), total - 1
+        out = out.withColumn(name, (rejects + base * weight) / (total + weight)).drop("_r", "_n")
+    return out
 
 
 def fit(train: DataFrame, s: RiskSettings = RISK) -> PipelineModel:
@@ -170,7 +171,7 @@ def split_examples(history: DataFrame, s: RiskSettings = RISK) -> tuple[DataFram
     both with group rates learnt from the training period only."""
     train = history.where(F.col("inspection_date") < F.lit(s.cutoff))
     test = history.where(F.col("inspection_date") >= F.lit(s.cutoff))
-    return with_group_rates(train, train, s), with_group_rates(test, train, s)
+    return with_group_rates(train, train, s, leave_one_out=True), with_group_rates(test, train, s)
 
 
 def next_inspection_features(deduped: DataFrame, as_of: dt.date, s: RiskSettings = RISK) -> DataFrame:
@@ -219,7 +220,7 @@ def reject_risk_scores(
     history = stage(item_history_features(deduped, s), os.path.join(scratch, "examples"))
     train, test = split_examples(history, s)
     auc = held_out_auc(fit(train, s), test)
-    model = fit(with_group_rates(history, history, s), s)
+    model = fit(with_group_rates(history, history, s, leave_one_out=True), s)
     upcoming = with_group_rates(next_inspection_features(deduped, as_of, s), history, s)
     scored = model.transform(upcoming)
     return (
