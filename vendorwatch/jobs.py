@@ -361,7 +361,7 @@ def load_new_inspections(
     target = target or work_dir(spark, "history", run_key(tables_dir))
     load_id = load_id or run_key(tables_dir, s)
     base = os.path.join(target, "load_id=base")
-    if not _exists(spark, os.path.join(base, "_SUCCESS")) or not _exists(spark, base):
+    if not _exists(spark, base):
         write_table(src.read_history(spark, tables_dir), base)
     stored = spark.read.parquet(target)
     others = stored.where(F.col("load_id") != load_id).drop("load_id")
