@@ -35,13 +35,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendorwatch.llm.components import connected_components
 from vendorwatch.llm.corpus import read_corpus
+from vendorwatch.llm.regions import link_within_regions, shared_regions
 from vendorwatch.llm.staging import Stages
 from vendorwatch.llm.text_hashes import mix, sequence_hashes, slices, text_bytes, word_hashes
 
-PIVOTS = 16  # members of a region that become pivots in one round
-
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingles of every text of the batch."""
@@ -124,30 +122,30 @@ def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds ``common`` and ``union`` to pairs (node, pivot): the sizes of the sets' intersection and union."""
+    """Adds ``apart`` to pairs (node, pivot): the Jaccard distance of their sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, union = [], []
+            apart = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 a, b = (a, b) if len(a) <= len(b) else (b, a)
                 at = np.searchsorted(b, a)
                 same = int((b[np.minimum(at, len(b) - 1)] == a).sum()) if len(b) else 0
-                common.append(same)
-                union.append(len(a) + len(b) - same)
+                union = len(a) + len(b) - same
+                apart.append((union - same) / union if union else 0.0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("pivot"), pa.array(common, pa.int64()), pa.array(union, pa.int64())],
-                names=["node", "pivot", "common", "union"],
+                [batch.column("node"), batch.column("pivot"), pa.array(apart, pa.float64())],
+                names=["node", "pivot", "apart"],
             )
 
     both = pairs.join(sets.withColumnRenamed("shingles", "x"), "node").join(
         sets.withColumnsRenamed({"node": "pivot", "shingles": "y"}), "pivot"
     )
-    return both.select("node", "pivot", "x", "y").mapInArrow(run, "node long, pivot long, common long, union long")
+    return both.select("node", "pivot", "x", "y").mapInArrow(run, "node long, pivot long, apart double")
 
 
-def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90, pivots: int = PIVOTS) -> DataFrame:
+def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
@@ -165,57 +163,15 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90, pivots
         .agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
     )
     classes = stages.write(classes)
-    firsts = hashed.select(F.col("doc_id").alias("node"), "set_a", "set_b", F.explode("regions").alias("region"))
-    inside = firsts.join(classes.select("set_a", "set_b", "node"), ["set_a", "set_b", "node"], "left_semi")
-    shared = inside.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    members = stages.write(
-        inside.select("region", "node").join(shared.where("pivot < last").select("region", "pivot"), "region").distinct()
+    inside = (
+        hashed.withColumnRenamed("doc_id", "node")
+        .join(classes.select("set_a", "set_b", "node"), ["set_a", "set_b", "node"], "left_semi")
+        .select("node", F.explode("regions").alias("region"))
     )
-
+    members = shared_regions(inside, stages)
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stages.write(_shingle_sets(documents.join(nodes, "doc_id", "left_semi"), words).dropDuplicates(["node"]))
-    near = F.expr(f"100 * common >= {percent} * union")
-    first = stages.write(_distances(members.where("node <> pivot").select("node", "pivot").distinct(), sets))
-    links = first.where(near).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(links, stages)
-
-    # Members with their distance to the region's first pivot; the largest group needs no pivots of its own.
-    apart = F.lit(1) - F.col("common") / F.col("union")
-    left = members.join(first.select("node", "pivot", apart.alias("apart")), ["node", "pivot"], "left").select(
-        "region", "node", F.coalesce("apart", F.lit(0.0)).alias("apart")
-    )
-    done = members.select("region", F.col("pivot").alias("node")).distinct()
-    while True:
-        grouped = left.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sizes = grouped.groupBy("region", "component").agg(F.count("*").alias("n"))
-        main = sizes.groupBy("region").agg(
-            F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups")
-        )
-        left = stages.write(grouped.join(main.where("groups > 1"), "region").select("region", "node", "apart", "component", "main"))
-        open_nodes = left.where("component <> main").join(done, ["region", "node"], "left_anti")
-        by_region = F.row_number().over(_in_region())
-        new = stages.write(
-            open_nodes.withColumn("rank", by_region).where(F.col("rank") <= pivots).select(
-                "region", F.col("node").alias("pivot"), F.col("apart").alias("pivot_apart"), F.col("component").alias("own")
-            )
-        )
-        if new.isEmpty():
-            break
-        pairs = (
-            left.join(new, "region")
-            .where(F.col("component") != F.col("own"))
-            .where(F.abs(F.col("apart") - F.col("pivot_apart")) <= 1 - percent / 100 + 1e-9)
-            .select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot"))
-            .distinct()
-        )
-        found = _distances(pairs, sets).where(near).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        found = stages.write(found)
-        done = done.unionByName(new.select("region", F.col("pivot").alias("node")))
-        left = left.select("region", "node", "apart")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(links, stages)
-
+    groups = link_within_regions(members, lambda pairs: _distances(pairs, sets), (100 - percent) / 100, stages, metric=True)
     of_class = classes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id")
     )
@@ -226,12 +182,6 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90, pivots
     return result
 
 
-def _in_region():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")
-
-
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of stored documents that share 90 % of their three-word sequences."""
     return ngram_groups(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
