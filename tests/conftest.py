@@ -1,28 +1,17 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
-
-``TEST_DATA_DIR`` names the folder holding the sf0.001, sf0.01 and sf0.1
-table folders (and ``odd``, a small copy with nulls and repeated keys).
-"""
+"""Shared fixtures: one local Spark session and fresh folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    return os.path.join(data_root(), name)
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, REPO)
+# Python workers of the session import the library as well.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -49,39 +38,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="vw-run-")
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duckdb(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    for f in os.listdir(tables_dir):
-        if f.endswith(".parquet"):
-            name = f[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
-    rel = con.sql(sql)
-    cols = rel.columns
-    rows = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=repr)
-    return cols, rows

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_rows import tables
 from vendorwatch import jobs
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark, tables
+from table_rows import rows_of_spark, tables
 from vendorwatch import jobs
 from vendorwatch.plans import audit as A
 from vendorwatch.plans import ingest as G

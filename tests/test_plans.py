@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from conftest import tables
+from table_rows import tables
 from vendorwatch import jobs
 
 

@@ -7,11 +7,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_rows import tables
 from vendorwatch import jobs
-from vendorwatch.operators import running_sums_within
+from vendorwatch.operators import month_chunk, positions_within, running_sums_within
 from vendorwatch.plans import risk as K
 
 
@@ -19,7 +20,7 @@ def test_running_sums_within_matches_replay(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "c", None]), rng.randint(0, 30), rng.choice([0, 1, None])) for i in range(400)]
     df = spark.createDataFrame(rows, "seq long, k string, t int, v int")
-    got = running_sums_within(df, "k", [F.col("t"), F.col("seq")], {"before": F.coalesce(F.col("v"), F.lit(0))})
+    got = running_sums_within(df, "k", [F.col("t"), F.col("seq")], F.floor(F.col("t") / 3), {"before": F.coalesce(F.col("v"), F.lit(0))})
     got = {r["seq"]: (r["position"], r["before"]) for r in got.collect()}
     expected = {}
     for key in {r[1] for r in rows}:
@@ -98,3 +99,26 @@ def test_training_rates_leave_out_the_row_itself(spark):
         same = [x for x in rows if x[0] == r["vendor"]]
         rejects = sum(x[2] for x in same) - r["label"]
         assert r["vendor_reject_rate"] == pytest.approx((rejects + base * w) / (len(same) - 1 + w))
+
+
+def test_chunked_operators_equal_plain_windows_over_many_chunks(spark, scratch_dir):
+    # All columns are kept and written out, so that no side of a join can be pruned to a plan of its own.
+    timeline = jobs.activity_timeline(spark, tables("sf0.1")).where("vendor is not null and inspection_date is not null")
+    order = [F.col("inspection_date").asc(), F.col("src_seq").asc()]
+    w = Window.partitionBy("vendor").orderBy(*order)
+    before = F.coalesce(F.sum("id").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    timeline.withColumn("place", F.row_number().over(w)).withColumn("before", before).write.parquet(scratch_dir + "/plain")
+    sums = running_sums_within(timeline, "vendor", order, month_chunk(), {"before": F.col("id")}, position="place")
+    sums.write.parquet(scratch_dir + "/sums")
+    places = positions_within(timeline, "vendor", order, month_chunk(), position="place")
+    places.write.parquet(scratch_dir + "/places")
+    plain = spark.read.parquet(scratch_dir + "/plain")
+    for name in ("sums", "places"):
+        got = spark.read.parquet(scratch_dir + "/" + name)
+        assert got.count() == plain.count() > 100_000
+        assert got.exceptAll(plain.select(got.columns)).isEmpty()
+
+
+def test_every_dated_inspection_is_an_example(spark):
+    deduped = jobs.dedup_inspections(spark, tables("sf0.1"))
+    assert K.item_history_features(deduped).count() == deduped.where("inspection_date is not null").count()

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of_duckdb, rows_of_spark, tables
+from table_rows import rows_of_duckdb, rows_of_spark, tables
 from vendorwatch import jobs
 from vendorwatch.plans import sql_statement, sql_statement_names
 

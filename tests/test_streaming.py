@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of_duckdb, rows_of_spark, tables
+from table_rows import rows_of_duckdb, rows_of_spark, tables
 from vendorwatch import jobs
 from vendorwatch.plans import sql_statement
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark, tables
+from table_rows import rows_of_spark, tables
 from vendorwatch import jobs
 
 
@@ -70,3 +70,29 @@ def test_load_new_inspections_appends_once(spark, folder, scratch_dir):
     added = first.where(F.col("src_seq") > top)
     assert sorted(r[0] for r in added.select("src_seq").collect()) == list(range(top + 1, top + 1 + new_rows.count()))
     assert rows_of_spark(added.drop("src_seq")) == rows_of_spark(new_rows.select(*first.columns[1:]))
+
+
+def test_later_export_keeps_earlier_loads_and_the_audit_sees_both(spark, scratch_dir):
+    d = tables("sf0.001")
+    target = os.path.join(scratch_dir, "history")
+    first = jobs.load_new_inspections(spark, d, target=target)
+    online = first.where("path = 'QIM'").count()
+    # The same export under another name brings no online inspection a second time.
+    again = jobs.load_new_inspections(spark, d, target=target, load_id="later")
+    assert again.where("path = 'QIM'").count() == online
+    once = rows_of_spark(jobs.refresh_audit(spark, d, target=os.path.join(scratch_dir, "fresh")))
+    assert rows_of_spark(jobs.refresh_audit(spark, d, target=os.path.join(scratch_dir, "fresh"))) == once
+
+
+def test_half_written_table_is_written_again(spark, scratch_dir):
+    from vendorwatch.streaming.runner import write_once
+
+    rows = spark.range(5)
+    for name in ("temporary", "parts"):
+        path = os.path.join(scratch_dir, name)
+        if name == "temporary":
+            os.makedirs(os.path.join(path, "_temporary"))
+        else:
+            rows.where("id < 2").write.parquet(path)
+            os.remove(os.path.join(path, "_SUCCESS"))
+        assert write_once(rows, path).count() == 5

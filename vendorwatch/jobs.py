@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from vendorwatch.plans import activity as V
 from vendorwatch.plans import audit as A
@@ -23,7 +22,7 @@ from vendorwatch.plans import ingest as G
 from vendorwatch.plans import approx as X
 from vendorwatch.plans import identity as I
 from vendorwatch.plans import risk as K
-from vendorwatch.schemas import CANONICAL_COLUMNS, TABLE_SCHEMAS
+from vendorwatch.schemas import AUDIT_COLUMNS, CANONICAL_COLUMNS, TABLE_SCHEMAS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
 from vendorwatch.sources import tables as src
 from vendorwatch.sources.workbooks import parse_status_rows
@@ -122,7 +121,11 @@ def read_audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_status(
-    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    s: AuditSettings = AUDIT,
+    out_dir: str | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The audit job: profile the input, build the six lists, write them, and
     return them as (report, key) rows.
@@ -131,10 +134,12 @@ def audit_status(
     six list writes reuse it instead of re-running the de-duplication, and a
     lost executor re-reads it instead of recomputing the lineage. Each list is
     written to ``<out_dir>/reports/<name>``, replacing the previous version;
-    the input profile goes to ``<out_dir>/profile``.
+    the input profile goes to ``<out_dir>/profile``. ``history`` replaces the
+    stored history as input, for example by the table that a load has left.
     """
     out_dir = out_dir or work_dir(spark, "audit_status", run_key(tables_dir, s))
-    history = src.read_audit_columns(spark, tables_dir)
+    if history is None:
+        history = src.read_audit_columns(spark, tables_dir)
     write_table(profile_columns(history), os.path.join(out_dir, "profile"))
     timeline = A.activity_timeline(
         A.dedup_inspections(A.enrich_inspections(history, _families(spark, tables_dir), s), s), history, s
@@ -277,10 +282,12 @@ def online_canonical(spark: SparkSession, tables_dir: str, s: IngestSettings = I
     return G.online_canonical(src.read_status(spark, tables_dir), clean_ncmr(spark, tables_dir, s), s)
 
 
-def _new_rows(spark: SparkSession, tables_dir: str, s: IngestSettings) -> DataFrame:
+def _new_rows(
+    spark: SparkSession, tables_dir: str, s: IngestSettings, history: DataFrame | None = None
+) -> DataFrame:
     return G.new_inspections(
         online_canonical(spark, tables_dir, s),
-        loaded_ids(spark, tables_dir, s),
+        loaded_ids(spark, tables_dir, s) if history is None else G.loaded_ids(history, s),
         src.read_offline(spark, tables_dir),
         s,
     )
@@ -335,12 +342,13 @@ def ncmr_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.ncmr_orphans(src.read_ncmr(spark, tables_dir), src.read_status(spark, tables_dir))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+EXPORTS = (src.read_status, src.read_ncmr, src.read_offline)  # what an ingest run reads
+
+
+def _contents(table: DataFrame) -> tuple[int, int]:
+    """Row count and order-independent checksum of a table."""
+    checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+    return tuple(table.agg(F.count(F.lit(1)), checksum).first())
 
 
 def load_new_inspections(
@@ -357,19 +365,34 @@ def load_new_inspections(
     (re)writes only its own partition, numbering its rows after the largest
     ``src_seq`` of all other partitions, so rerunning a stopped or finished
     load with the same inputs replaces its rows instead of adding them twice.
+    ``load_id`` follows from the contents of the three exports by default, so
+    a later export is a load of its own. Online inspections that any other
+    load has stored are not loaded again.
     """
     target = target or work_dir(spark, "history", run_key(tables_dir))
-    load_id = load_id or run_key(tables_dir, s)
+    load_id = load_id or run_key(s, *(_contents(read(spark, tables_dir)) for read in EXPORTS))
     base = os.path.join(target, "load_id=base")
-    if not _exists(spark, base):
+    if not ST.completed(spark, base):
         write_table(src.read_history(spark, tables_dir), base)
     stored = spark.read.parquet(target)
     others = stored.where(F.col("load_id") != load_id).drop("load_id")
-    numbered = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), others)
+    numbered = G.number_after(_new_rows(spark, tables_dir, s, others).select(*CANONICAL_COLUMNS), others)
     write_table(numbered, os.path.join(target, f"load_id={load_id}"))
     return spark.read.parquet(target).drop("load_id").select("src_seq", *CANONICAL_COLUMNS)
 
 
+def refresh_audit(
+    spark: SparkSession, tables_dir: str, a: AuditSettings = AUDIT, s: IngestSettings = INGEST, target: str | None = None
+) -> DataFrame:
+    """The periodic run: load the new inspections, then audit the table that was loaded.
+
+    Running it again with the same inputs adds nothing and gives the same lists.
+    """
+    loaded = load_new_inspections(spark, tables_dir, s, target).select("src_seq", *AUDIT_COLUMNS)
+    out_dir = work_dir(spark, "refresh_audit", run_key(tables_dir, a, s, target))
+    return audit_status(spark, tables_dir, a, out_dir, loaded)
+
+
 def judge_changes(
     spark: SparkSession, tables_dir: str, a: AuditSettings = AUDIT, s: IngestSettings = INGEST
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from vendorwatch.operators.ordering import (
     ONLINE,
     keep_first,
     largest_first,
+    month_chunk,
     positions_within,
     recency_order,
     recency_sort_key,
@@ -58,6 +59,7 @@ __all__ = [
     "join_null_safe",
     "keep_first",
     "largest_first",
+    "month_chunk",
     "positions_within",
     "profile_columns",
     "recency_order",

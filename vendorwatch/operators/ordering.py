@@ -10,8 +10,9 @@ all rows) never lands whole in one task:
 * ``top_n`` uses a ``row_number() <= n`` filter, which Spark plans as a
   partial ``WindowGroupLimit`` before the shuffle and a final one after it.
 * ``positions_within`` numbers every row of a group by splitting the sorted
-  group into range-partitioned chunks and adding per-chunk offsets;
-  ``running_sums_within`` carries sums over earlier rows the same way.
+  group into chunks and adding per-chunk offsets; ``running_sums_within``
+  carries sums over earlier rows the same way. A row's chunk is a plain
+  function of the row, so however often Spark evaluates it, it is the same.
 """
 
 from __future__ import annotations
@@ -74,6 +75,13 @@ def largest_first(c: str | Column) -> list[Column]:
     return [F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0)), -c]
 
 
+def month_chunk(date: str = "inspection_date", newest_first: bool = False) -> Column:
+    """A row's month as a chunk number that rises in date order (or falls in
+    time with ``newest_first``); rows without a date come last."""
+    month = F.year(date) * 12 + F.month(date)
+    return F.coalesce(-month if newest_first else month, F.lit(1 << 30))
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], sort_key: Sequence[Column]) -> DataFrame:
     """One row per group of ``keys`` (nulls grouped together): the row with the
     smallest ``sort_key`` tuple. The sort key must end in a unique column so
@@ -110,6 +118,7 @@ def positions_within(
     df: DataFrame,
     key: str,
     order: Sequence[Column],
+    chunk: Column,
     previous: Sequence[str] = (),
     position: str = "position",
 ) -> DataFrame:
@@ -117,14 +126,14 @@ def positions_within(
     for each column in ``previous``, ``prev_<col>``: its value on the row one
     position earlier (null at position 1).
 
-    The rows are range-partitioned on ``(key, order)`` first, so a hot key is
-    cut into contiguous chunks of bounded size spread over many tasks. Each
-    chunk is numbered locally; a small per-chunk summary (row count and last
-    row) supplies the offset and the previous row across chunk borders.
+    ``chunk`` is a value of the row alone that never falls along ``order``. It
+    cuts a hot key into contiguous chunks spread over many tasks. Each chunk
+    is numbered locally; a small per-chunk summary (row count and last row)
+    supplies the offset and the previous row across chunk borders.
     ``order`` must end in a unique column.
     """
     w_local = Window.partitionBy(key, "_chunk").orderBy(*order)
-    chunked = df.repartitionByRange(F.col(key), *order).withColumn("_chunk", F.spark_partition_id())
+    chunked = df.withColumn("_chunk", chunk)
     local = chunked.withColumn("_local", F.row_number().over(w_local))
     for c in previous:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
@@ -158,21 +167,25 @@ def positions_within(
 
 
 def running_sums_within(
-    df: DataFrame, key: str, order: Sequence[Column], sums: Mapping[str, Column], position: str = "position"
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    chunk: Column,
+    sums: Mapping[str, Column],
+    position: str = "position",
 ) -> DataFrame:
     """Add ``position`` (1-based, in ``order`` within ``key``) and, for each
     ``name: expr`` in ``sums``, ``name``: the sum of ``expr`` over the
     group's strictly earlier rows (0 at position 1).
 
-    Like ``positions_within``, rows are range-partitioned on ``(key,
-    order)`` so a hot key is split into contiguous chunks; each chunk sums
-    locally and a per-chunk total carries the sums of all earlier chunks of
-    the key. A null key is a group of its own. ``order`` must end in a
+    Like ``positions_within``, ``chunk`` splits a hot key into contiguous
+    chunks; each chunk sums locally and a per-chunk total carries the sums of
+    all earlier chunks of the key. A null key is a group of its own. ``order`` must end in a
     unique column.
     """
     w_local = Window.partitionBy(key, "_chunk").orderBy(*order)
     before = w_local.rowsBetween(Window.unboundedPreceding, -1)
-    chunked = df.repartitionByRange(F.col(key), *order).withColumn("_chunk", F.spark_partition_id())
+    chunked = df.withColumn("_chunk", chunk)
     for name, expr in sums.items():
         chunked = chunked.withColumn(f"_v_{name}", expr)
     local = chunked.withColumn("_local", F.row_number().over(w_local))

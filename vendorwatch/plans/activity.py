@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorwatch.functions import days_since
-from vendorwatch.operators import positions_within, recency_order, recency_sort_key, top_n
+from vendorwatch.operators import month_chunk, positions_within, recency_order, recency_sort_key, top_n
 from vendorwatch.plans.audit import newest_per_pair
 from vendorwatch.settings import AUDIT, AuditSettings
 
@@ -31,7 +31,7 @@ def vendor_gap_days(timeline: DataFrame, s: AuditSettings = AUDIT) -> DataFrame:
     t = timeline.where(F.col("vendor").isNotNull()).select(
         "src_seq", "vendor", "inspection_date", "branch", "id"
     )
-    ranked = positions_within(t, "vendor", recency_order(), previous=["inspection_date"])
+    ranked = positions_within(t, "vendor", recency_order(), month_chunk(newest_first=True), ["inspection_date"])
     gap = F.when(F.col("position") == 1, days_since("inspection_date", s.as_of)).otherwise(
         F.datediff(F.col("prev_inspection_date"), F.col("inspection_date"))
     )

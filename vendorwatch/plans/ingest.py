@@ -269,8 +269,8 @@ def number_after(rows: DataFrame, history: DataFrame, order: list[str] | None =
     """Give ``rows`` new ``src_seq`` values after every stored one.
 
     Rows are numbered 1, 2, ... in ``order`` (all columns by default, nulls
-    first) and offset by the largest stored ``src_seq``. Numbering splits the
-    rows into range-partitioned chunks, so no single task sees them all.
+    first) and offset by the largest stored ``src_seq``. ``order`` starts with
+    ``id``, whose ranges split the numbering over many tasks.
     Rows equal in every ordering column are interchangeable, so their
     relative numbering does not change the result.
     """
@@ -280,5 +280,6 @@ def number_after(rows: DataFrame, history: DataFrame, order: list[str] | None =
     rest = [c for c in rows.columns if c not in order]
     sort = [F.col(c).asc_nulls_first() for c in [*order, *rest]]
     top = history.select(F.coalesce(F.max("src_seq"), F.lit(0)).alias("m")).scalar()
-    numbered = positions_within(rows.withColumn("_all", F.lit(0)), "_all", sort, position="_pos")
+    id_range = F.coalesce(F.floor(F.col("id") / 10_000), F.lit(-(1 << 62)))
+    numbered = positions_within(rows.withColumn("_all", F.lit(0)), "_all", sort, id_range, position="_pos")
     return numbered.select((top + F.col("_pos")).cast("long").alias("src_seq"), *rows.columns)

@@ -32,7 +32,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorwatch.operators import running_sums_within, top_n
+from vendorwatch.operators import month_chunk, running_sums_within, top_n
 from vendorwatch.sources.sinks import stage
 
 # Columns fed to the model, in order.
@@ -87,7 +87,7 @@ def item_history_features(deduped: DataFrame, s: RiskSettings = RISK) -> DataFra
     )
     order = [F.col("inspection_date").asc(), F.col("src_seq").asc()]
     counted = running_sums_within(
-        dated, "item_key", order, {"prior_rejects": _rejected()}, position="position"
+        dated, "item_key", order, month_chunk(), {"prior_rejects": _rejected()}, position="position"
     )
     earlier = counted.select(
         "item_key",
@@ -144,7 +144,9 @@ def with_group_rates(
         out = out.join(counts, key, "left")
         rejects, total = F.coalesce(F.col("_r"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
         if leave_one_out:
-            rejects, total = rejects - F.col("label"), total - 1
+            # A row without a vendor or family is in no group's counts.
+            rejects = rejects - F.when(F.col("_n").isNotNull(), F.col("label")).otherwise(0)
+            total = total - F.when(F.col("_n").isNotNull(), 1).otherwise(0)
         out = out.withColumn(name, (rejects + base * weight) / (total + weight)).drop("_r", "_n")
     return out
 

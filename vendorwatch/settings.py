@@ -68,13 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir``, or else the folder the
     context was given with ``setCheckpointDir`` (which is per context, so
-    state kept there is not found again by a later session). Only when the
-    session names neither (a local run) is a fresh local folder made once
-    per Spark context.
+    state kept there is not found again by a later session). When the session
+    names neither, one local folder is made per Spark context, but only if it
+    runs in one process; executors elsewhere could not see that folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = _LOCAL_ROOTS.get(id(sc))
         if root is None:
             root = tempfile.mkdtemp(prefix="vendorwatch-")

@@ -181,37 +181,32 @@ def counted_rows(history: DataFrame) -> DataFrame:
     ).where(F.col("results").isin("A", "R") & F.col("inspection_date").isNotNull() & F.col("vendor").isNotNull())
 
 
-def prefix_max_before(df: DataFrame, order: str, value: str, out: str, buckets: int) -> DataFrame:
+def prefix_max_before(df: DataFrame, order: str, value: str, out: str, bucket_size: int) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
 
-    ``order`` must be unique. The rows are range-partitioned on ``order``
-    into ``buckets`` contiguous ranges (bounds sampled from the data, so
-    uneven ``order`` values still give even ranges); each range takes a
-    running maximum locally, and a table of one maximum per range
-    (``buckets`` rows, broadcast) carries the maximum of all earlier ranges
-    in. No task ever holds more than one range.
+    ``order`` is a unique whole number. Rows are cut into buckets of
+    ``bucket_size`` consecutive numbers; each bucket takes a running maximum
+    locally, and a table of one maximum per bucket carries the maximum of all
+    earlier buckets in. A row's bucket depends on its number alone, so both
+    sides of the join always agree on it.
     """
-    ranged = df.repartitionByRange(buckets, F.col(order)).withColumn("_bucket", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local",
-        F.max(value).over(
-            Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    per_bucket = ranged.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    cut = df.withColumn("_bucket", F.floor(F.col(order) / bucket_size))
+    earlier = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = cut.withColumn("_local", F.max(value).over(earlier))
+    per_bucket = cut.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
     carried = per_bucket.select(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
     return (
-        local.join(F.broadcast(carried), "_bucket")
+        local.join(carried, "_bucket")
         .withColumn(out, F.greatest("_local", "_carry"))
         .drop("_bucket", "_local", "_carry")
     )
 
 
 def vendor_monthly_results_stream(
-    stream: DataFrame, out_dir: str, late_days: int = LATE_DAYS, buckets: int = 64
+    stream: DataFrame, out_dir: str, late_days: int = LATE_DAYS, bucket_size: int = 100_000
 ) -> DataFrame:
     """Monthly inspections and rejects per vendor from history rows that
     arrive in ascending ``src_seq``, setting late rows aside.
@@ -240,7 +235,7 @@ def vendor_monthly_results_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = counted_rows(batch)
         before = maxima.before(batch_id).agg(F.max("latest")).scalar()
-        ordered = prefix_max_before(rows, "src_seq", "inspection_date", "_within", buckets)
+        ordered = prefix_max_before(rows, "src_seq", "inspection_date", "_within", bucket_size)
         prior = F.greatest(F.col("_within"), before)
         flagged = ordered.withColumn(
             "_late", F.coalesce(F.col("inspection_date") < F.date_sub(prior, late_days), F.lit(False))

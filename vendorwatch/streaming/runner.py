@@ -123,6 +123,15 @@ class BatchStore:
         return self._all().drop("batch_id")
 
 
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ended: Spark leaves the marker ``_SUCCESS`` last.
+
+    Part files alone may be those of a write that stopped halfway.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a completed copy is there; return the copy.
 
@@ -130,11 +139,9 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     sees exactly what the first run saw.
     """
     spark = df.sparkSession
-    try:
-        return spark.read.schema(df.schema).parquet(path)
-    except AnalysisException:
+    if not completed(spark, path):
         df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
