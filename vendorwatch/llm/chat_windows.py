@@ -43,7 +43,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     said = turns.select(
         "conv_id", "turn", "role", "text", F.floor(F.coalesce("turn", F.lit(-1)) / CHUNK).alias("chunk"),
         F.concat(F.lit(TURN), escaped("role"), F.lit(SAYS)).alias("head"), escaped("text").alias("body"),
-    ).withColumn("tokens", F.ceil((F.length("head") + F.length("body") + len(END)) / 4))
+    ).withColumn("tokens", F.ceil((F.length("head") + F.length("body") + len(END)) / 4))
     # Sums within chunks of turns, and over whole chunks, so that a very long conversation is spread over tasks.
     within = Window.partitionBy("conv_id", "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -52,7 +52,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
         F.col("conv_id").alias("_conv"), F.col("chunk").alias("_chunk"),
         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
-    )
+    )
     share = (budget - history) // 2
     placed = (
         said.withColumn("end", F.sum("tokens").over(within))
@@ -63,14 +63,14 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
             (F.col("end") + F.col("before")).alias("end"),
         )
         .withColumn("cut", F.floor((F.col("end") - 1) / share))
-    )
+    )
     by_conversation = Window.partitionBy("conv_id").orderBy("cut")
     cuts = placed.groupBy("conv_id", "cut").agg(F.max("end").alias("upto"))
     cuts = cuts.select(
         F.col("conv_id").alias("_conv"), F.col("cut").alias("_cut"), "upto",
         (F.row_number().over(by_conversation) - 1).alias("window"),
         F.lead("cut").over(by_conversation).isNotNull().alias("more"),
-    )
+    )
     own = placed.join(cuts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("cut") == F.col("_cut"))).drop("_conv", "_cut", "cut")
     system = (F.col("place") == 1) & F.col("role").eqNullSafe("system")
     fits = F.col("more") & (F.col("upto") - F.col("end") + F.col("tokens") <= history)
@@ -92,7 +92,7 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
         "conv_id", "window", F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END))), "").alias("text"),
         F.expr(f"aggregate(filter(turns, t -> not t.fresh), 0, (a, t) -> a + {length})").alias("fresh_from"),
         F.expr(targets).alias("targets"),
-    )
+    )
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -107,13 +107,13 @@ def read_back(windows: DataFrame) -> DataFrame:
     read = windows.select(
         "conv_id", "window", F.length("text").cast("long").alias("size"), F.array_join(learned, "").alias("loss"),
         F.transform(turns, lambda t: F.concat(unescaped(t["role"]), F.lit("\n"), unescaped(t["text"]), F.lit("\n"))).alias("turns"),
-    )
+    )
     whole = read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"), F.sum("size").alias("formatted_chars"),
         F.array_sort(F.collect_list(F.struct("window", F.array_join("turns", "").alias("said"), "loss"))).alias("parts"),
-    )
+    )
     joined = whole.select("*", F.array_join("parts.said", "").alias("said"), F.array_join("parts.loss", "").alias("loss"))
     return joined.select(
         "conv_id", "n_turns", F.sha2("said", 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
-    )
+    )

@@ -72,7 +72,7 @@ class Trie:
         return cls(
             np.frombuffer(data, np.uint8, pointers, at + 5 * n), np.frombuffer(data, np.uint32, n, at),
             np.frombuffer(data, np.uint8, n, at + 4 * n), np.frombuffer(data, np.float32, 256, 16),
-        )
+        )
 
     def find(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The value of each pair (place of the word, hash of the word before), or nan."""
@@ -133,7 +133,7 @@ def _deal_out(documents: DataFrame, shards: int, hot: np.ndarray, parts: np.ndar
             for part in np.split(order, cuts[1:]):
                 docs, own = np.unique(doc[part], return_inverse=True)
                 arrays = (word[part], before[part], own.astype(np.uint32), n[part].astype(np.uint32),
-                          row + docs.astype(np.int64), ids[docs], held[docs])
+                          row + docs.astype(np.int64), ids[docs], held[docs])
                 cells = [pa.array([a.tobytes()], pa.binary()) for a in arrays]
                 yield pa.RecordBatch.from_arrays([pa.array([shard[part[0]]], pa.int32()), *cells], names=["shard", *PACKED])
             row += batch.num_rows
@@ -214,7 +214,7 @@ def score_texts(documents: DataFrame, shard_tokens: int = SHARD) -> DataFrame:
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "held_out", F.col("n_tokens").cast("long"),
         F.col("n_known").cast("long"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"), "score",
-    )
+    )
 
 
 def document_scores(spark: SparkSession, tables_dir: str, fold: int = 2, folds: int = 7) -> DataFrame:

@@ -84,7 +84,7 @@ def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
          ("regions", pa.list_(pa.int64()))]
-    )
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
@@ -101,7 +101,7 @@ def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
                  pa.array(np.array(b, np.uint64).view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
                 schema=schema,
-            )
+            )
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>"

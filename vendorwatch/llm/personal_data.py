@@ -125,7 +125,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     spans = texts.select(
         "doc_id", "text", _base("text").alias("base"),
         F.concat(matches("text", NUMBER, 4), matches("text", SPELLED, 5)).alias("others"),
-    )
+    )
 
     def judged(s: Column) -> Column:
         lo = F.greatest(s["start"] - BEFORE, F.lit(0))
@@ -150,4 +150,4 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(count_of("base", k).alias(f"n_{KINDS[k]}") for k in range(4)),
         F.sha2(printed("base", KINDS), 256).alias("base_sha256"), printed("spans", KINDS).alias("spans"),
-    )
+    )

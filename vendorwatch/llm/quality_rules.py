@@ -77,7 +77,7 @@ def quality_ledger(documents: DataFrame) -> DataFrame:
         )
         .withColumn("n_repeat_words", F.expr(_REPEATED))
         .drop("runs")
-    )
+    )
     bits = [f"if({fails}, {1 << i}L, 0L)" for i, fails in enumerate(RULES.values())]
     return measured.withColumn("failures", F.expr(" | ".join(bits)))
 
@@ -106,4 +106,4 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_policy(apply_policy(ledger, "base", "base_kept"), "2").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~F.col("base_kept")).alias("base_failed"), "kept", "failures",
-    )
+    )

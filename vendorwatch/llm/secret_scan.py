@@ -104,4 +104,4 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(count_of("base", k).alias(f"n_{KINDS[k]}") for k in range(3)),
         F.sha2(printed("base", KINDS), 256).alias("base_sha256"), printed("spans", KINDS).alias("spans"),
-    )
+    )
