@@ -7,6 +7,7 @@ written before the next stage reads it, so a failure costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vendorwatch.llm.corpus import read_corpus
 from vendorwatch.llm.decontamination import drop_contaminated
@@ -24,7 +25,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out lines that stay in another document, and documents of nothing else."""
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
