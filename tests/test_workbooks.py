@@ -75,3 +75,14 @@ def test_workbook_rows_round_trip(spark):
     assert parsed[8]["date"] == dt.date(2024, 3, 5)
     assert parsed[8]["supplier_name"] is None
     assert parsed[7]["po_number"] is None
+
+
+def test_phonetic_readings_are_no_text():
+    from xml.etree import ElementTree as ET
+
+    from vendorwatch.sources.workbooks import _NS, _text_of
+
+    space = _NS.strip("{}")
+    # A made-up cell text with its reading.
+    item = ET.fromstring(f'<si xmlns="{space}"><r><t>ab</t></r><rPh sb="0" eb="1"><t>reading</t></rPh><r><t>c</t></r></si>')
+    assert _text_of(item) == "abc"

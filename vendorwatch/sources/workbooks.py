@@ -98,7 +98,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(f"{_NS}t"))
+    """The text of a string element, without the phonetic readings that some workbooks add."""
+    read_aloud = {t for reading in elem.iter(f"{_NS}rPh") for t in reading.iter(f"{_NS}t")}
+    return "".join(t.text or "" for t in elem.iter(f"{_NS}t") if t not in read_aloud)
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
