@@ -21,7 +21,9 @@ def shared_regions(members: DataFrame, stages: Stages) -> DataFrame:
     likeliest centre of a group of near copies.
     """
     sizes = members.groupBy("region").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("size"))
-    kept = stages.write(members.join(sizes.where("lo < hi").select("region", "size"), "region").distinct())
+    # Once written, the sizes of shared regions are known to be small or not, so all members need not be shuffled again.
+    shared = stages.write(sizes.where("lo < hi").select("region", "size"))
+    kept = stages.write(members.join(shared, "region").distinct())
     central = kept.groupBy("node").agg(F.sum("size").alias("weight"))
     pivots = (
         kept.join(central, "node")

@@ -70,16 +70,26 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         lo = hi
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and the index of each text's first word (one more entry ends the last)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     space = _SPACE[data]
     begins = ~space
     begins[1:] &= space[:-1]
     own = offsets[:-1][offsets[:-1] < len(data)]
     begins[own] = ~space[own]
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_lengths(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bytes of each word, in the order of ``word_hashes``."""
+    starts = _word_starts(data, offsets)
+    return np.add.reduceat(~_SPACE[data], starts, dtype=np.int64) if len(starts) else starts
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and the index of each text's first word (one more entry ends the last)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts = _word_starts(data, offsets)
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), first
