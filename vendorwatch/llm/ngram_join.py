@@ -6,15 +6,14 @@ The join is exact and works in the metric space of sets:
 
 1. Documents with equal sets become one class.
 2. **Regions.** Whole sets of unrelated texts all lie at a distance near 1
-   from one another, so a whole document as pivot would separate nothing. The
-   space is therefore cut into parts by the shingles' hash values. The pivot of
-   a region is the content of one part, and a class belongs to every region
-   whose pivot it holds exactly (distance 0 in that part). Linked sets differ
-   in at most ``d`` shingles, so with more than ``d`` parts they share a region.
-   How many parts there are depends on the set's size. By the triangle
-   inequality through the empty set, linked sets have nearly the same size.
-   Sets near the lower border of a size band are therefore replicated into the
-   band below.
+   from one another, so a whole document as first pivot would separate nothing.
+   The first pivots are therefore single shingles, and a set is the nearer to
+   one the rarer it is: a set's own region is that of its rarest shingle. By
+   the triangle inequality through the empty set, a linked set lacks at most a
+   share of ``1 - percent/100`` of a set's shingles. So a set is replicated
+   into the regions of that many further shingles, in order of rarity, and
+   linked sets always meet. Passages that many texts share are common and come
+   last, so they bring no unrelated texts together.
 3. **Joining a region.** One member is its pivot document; every other member
    is compared with it. Members within the threshold are linked through it and
    need no comparison with one another. Those outside become pivots in turn.
@@ -24,6 +23,10 @@ The join is exact and works in the metric space of sets:
 
 A region of near copies thus costs a few comparisons per member, not one per
 pair. Comparisons use 64-bit hashes of the shingles.
+
+Rarity comes from a table of counters of fixed size, over all texts. Shingles
+may share a counter: that can only make regions larger, since linked sets meet
+under any common order.
 """
 
 from __future__ import annotations
@@ -40,6 +43,12 @@ from vendorwatch.llm.regions import link_within_regions, shared_regions
 from vendorwatch.llm.staging import Stages
 from vendorwatch.llm.text_hashes import mix, sequence_hashes, slices, text_bytes, word_hashes
 
+COUNTER_BITS = 24  # 16 MB of counters, whatever the size of the corpus
+PART = 1 << 16  # counters that travel together
+
+# The count that each one-byte code stands for: exact up to 15, then in steps of 9 % up to some 10^10.
+_COUNTS = np.concatenate([np.arange(16), 16 * 2 ** (np.arange(240) / 8)])
+
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingles of every text of the batch."""
@@ -50,37 +59,56 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]
         yield i, own[np.append(True, own[1:] != own[:-1])] if len(own) else own
 
 
-def _size_bands(percent: int) -> np.ndarray:
-    """Lower borders of the size bands; smaller sets link only when they are equal."""
-    edges = [-(-percent // (100 - percent))]
-    while edges[-1] < 1 << 40:
-        edges.append(edges[-1] * 3 // 2 + 1)
-    return np.array(edges)
-
-
-def _regions(own: np.ndarray, edges: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of the regions that a set belongs to."""
-    n, keys = len(own), []
-    band = int(np.searchsorted(edges, n, side="right")) - 1
-    if band < 0:
-        return keys
-    sums = np.append(np.uint64(0), np.cumsum(mix(own)))
-    for b in {band, band - 1 if band and 100 * (edges[band] - 1) >= percent * n else band}:
-        most_apart = int((100 - percent) * (edges[b + 1] - 1) // percent)
-        parts = most_apart + 2
-        borders = (np.arange(1, parts, dtype=np.float64) / parts * 2.0**64).astype(np.uint64)
-        at = np.concatenate([[0], np.searchsorted(own, borders), [n]])
-        content = sums[at[1:]] - sums[at[:-1]]
-        key = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64(b << 44)))
-        held = at[1:] > at[:-1]
-        # At least two parts of a linked pair agree, so one empty part can be left out.
-        keys.append(key[held] if (~held).sum() < 2 else key)
-    return keys
-
-
-def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _rarity(documents: DataFrame, words: int, stages: Stages) -> np.ndarray:
+    """For each of the ``2**COUNTER_BITS`` shares of all hashes, how many texts' shingles fall into it, as codes.
+
+    Every task counts its own texts; the counts are then added up share by share.
+    """
+    size = 1 << COUNTER_BITS
+
+    def rows(counters: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, own in counters.items():
+            codes = (np.searchsorted(_COUNTS, own, side="right") - 1).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([codes.tobytes()])], names=["part", "codes"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(size, np.uint32)
+        for batch in (s for b in batches for s in slices(b, "text")):
+            held = [own >> np.uint64(64 - COUNTER_BITS) for _, own in _sets(batch, words)]
+            shares, n = np.unique(np.concatenate(held), return_counts=True)
+            counters[shares.astype(np.int64)] += n.astype(np.uint32)
+        yield from rows({part: own for part, own in enumerate(counters.reshape(-1, PART)) if own.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, codes in zip(batch.column("part").to_pylist(), batch.column("codes"), strict=True):
+                own = counters.setdefault(part, np.zeros(PART))
+                own += _COUNTS[np.frombuffer(codes.as_buffer(), np.uint8)]
+        yield from rows(counters)
+
+    schema = "part int, codes binary"
+    added = stages.write(documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema))
+    codes = np.zeros((size // PART, PART), np.uint8)
+    for row in added.toLocalIterator():
+        codes[row["part"]] = np.frombuffer(row["codes"], np.uint8)
+    return codes.reshape(-1)
+
+
+def _regions(own: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the regions that a set belongs to: its rarest shingles, without those that no other set has."""
+    n = len(own)
+    if 100 * n < percent * (n + 1):  # so small a set links with equal ones only
+        return own[:0]
+    replicas = n + -percent * n // 100  # what a linked set may lack
+    ranks = rarity[own >> np.uint64(64 - COUNTER_BITS)].astype(np.uint64) << np.uint64(56) | mix(own) >> np.uint64(8)
+    nearest = np.partition(ranks, replicas)[: replicas + 1]
+    return nearest[nearest >= np.uint64(2 << 56)]
+
+
+def _hashed(documents: DataFrame, words: int, percent: int, stages: Stages) -> DataFrame:
     """Per document its set size, a 128-bit hash of its set, and its regions."""
-    edges = _size_bands(percent)
+    rarity = documents.sparkSession.sparkContext.broadcast(_rarity(documents, words, stages))
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
          ("regions", pa.list_(pa.int64()))]
@@ -88,18 +116,17 @@ def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
-            n, a, b, regions, ends = [], [], [], [], [0]
+            n, a, b, regions = [], [], [], []
             for _, own in _sets(batch, words):
                 n.append(len(own))
                 a.append(mix(own).sum(dtype=np.uint64))
                 b.append(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                regions += (keys := _regions(own, edges, percent))
-                ends.append(ends[-1] + sum(map(len, keys)))
-            flat = np.concatenate([np.zeros(0, np.uint64), *regions]).view(np.int64)
+                regions.append(_regions(own, rarity.value, percent))
+            ends = np.cumsum([0, *map(len, regions)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
                  pa.array(np.array(b, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(regions).view(np.int64)))],
                 schema=schema,
             )
 
@@ -156,7 +183,7 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90) -> Dat
     columns of ``documents`` are ignored; an empty table gives an empty result.
     """
     stages = Stages(documents.sparkSession, "ngram_groups")
-    hashed = stages.write(_hashed(documents, words, percent))
+    hashed = stages.write(_hashed(documents, words, percent, stages))
     classes = (
         hashed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_a", "set_b")
