@@ -18,7 +18,7 @@ The join is exact and works in the metric space of sets:
    is compared with it. Members within the threshold are linked through it and
    need no comparison with one another. Those outside become pivots in turn.
    A pair is skipped when its distances to the first pivot differ by more
-   than the threshold. This goes on until no region holds two groups that
+   than the threshold, or when short outlines of the two sets already do. This goes on until no region holds two groups that
    could still link.
 
 A region of near copies thus costs a few comparisons per member, not one per
@@ -45,6 +45,7 @@ from vendorwatch.llm.text_hashes import mix, sequence_hashes, slices, text_bytes
 
 COUNTER_BITS = 24  # 16 MB of counters, whatever the size of the corpus
 PART = 1 << 16  # counters that travel together
+OUTLINE_BITS = 1024
 
 # The count that each one-byte code stands for: exact up to 15, then in steps of 9 % up to some 10^10.
 _COUNTS = np.concatenate([np.arange(16), 16 * 2 ** (np.arange(240) / 8)])
@@ -136,20 +137,50 @@ def _hashed(documents: DataFrame, words: int, percent: int, stages: Stages) -> D
 
 
 def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(node, shingles): the sorted hashes as bytes."""
+    """(node, n, outline, shingles): the sorted hashes as bytes, their number, and whether each of 1,024 shares holds an odd number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
-            sets = [own.tobytes() for _, own in _sets(batch, words)]
+            n, outlines, sets = [], [], []
+            for _, own in _sets(batch, words):
+                n.append(len(own))
+                shares = (own % np.uint64(OUTLINE_BITS)).astype(np.int64)
+                outlines.append(np.packbits(np.bincount(shares, minlength=OUTLINE_BITS) & 1).tobytes())
+                sets.append(own.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.binary())], names=["node", "shingles"]
+                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(outlines, pa.binary()), pa.array(sets, pa.binary())],
+                names=["node", "n", "outline", "shingles"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "node long, shingles binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "node long, n long, outline binary, shingles binary")
+
 
+def _maybe_near(pairs: DataFrame, sets: DataFrame, within: float) -> DataFrame:
+    """The pairs (node, pivot) without those whose outlines or sizes already differ too much.
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds ``apart`` to pairs (node, pivot): the Jaccard distance of their sets."""
+    Every shingle that only one of two sets holds changes one bit, so sets
+    differ in at least as many shingles as their outlines in bits.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
+            most = batch.column("most").to_numpy()
+            near = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= most
+            yield batch.select(["node", "pivot"]).filter(pa.array(near))
+
+    most = F.floor(within * (F.col("n") + F.col("m")) / (2 - within) + 1e-6)
+    both = pairs.join(sets.select("node", "n", F.col("outline").alias("x")), "node").join(
+        sets.select(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("outline").alias("y")), "pivot"
+    )
+    both = both.withColumn("most", most).where(F.abs(F.col("n") - F.col("m")) <= F.col("most"))
+    return both.select("node", "pivot", "x", "y", "most").mapInArrow(run, "node long, pivot long")
+
+
+def _distances(pairs: DataFrame, sets: DataFrame, within: float, stages: Stages) -> DataFrame:
+    """Adds ``apart`` to pairs (node, pivot), the Jaccard distance of their sets; pairs surely further apart than ``within`` are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,9 +197,10 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 names=["node", "pivot", "apart"],
             )
 
-    both = pairs.join(sets.withColumnRenamed("shingles", "x"), "node").join(
-        sets.withColumnsRenamed({"node": "pivot", "shingles": "y"}), "pivot"
-    )
+    # Once written, the pairs are known to be few or not, so all sets need not be shuffled for few of them.
+    near = stages.write(_maybe_near(pairs, sets, within))
+    pivots = near.select("pivot").distinct().join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("y")), "pivot")
+    both = near.join(sets.select("node", F.col("shingles").alias("x")), "node").join(pivots, "pivot")
     return both.select("node", "pivot", "x", "y").mapInArrow(run, "node long, pivot long, apart double")
 
 
@@ -198,7 +230,8 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90) -> Dat
     members = shared_regions(inside, stages)
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stages.write(_shingle_sets(documents.join(nodes, "doc_id", "left_semi"), words).dropDuplicates(["node"]))
-    groups = link_within_regions(members, lambda pairs: _distances(pairs, sets), (100 - percent) / 100, stages, metric=True)
+    within = (100 - percent) / 100
+    groups = link_within_regions(members, lambda pairs: _distances(pairs, sets, within, stages), within, stages, metric=True)
     of_class = classes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id")
     )

@@ -82,7 +82,8 @@ def link_within_regions(
             return groups
         pairs = left.join(new, "region").where("component <> own")
         if metric:
-            pairs = pairs.where(F.abs(F.col("apart") - F.col("pivot_apart")) <= limit)
+            # Where a distance was not measured, the pair stays.
+            pairs = pairs.where(F.coalesce(F.abs(F.col("apart") - F.col("pivot_apart")) <= limit, F.lit(True)))
         pairs = pairs.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).distinct()
         found = stages.write(measure(pairs).where(F.col("apart") <= limit).select(F.col("node").alias("a"), F.col("pivot").alias("b")))
         done = done.unionByName(new.select("region", F.col("pivot").alias("node")))
