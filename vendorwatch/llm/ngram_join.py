@@ -108,54 +108,54 @@ def _regions(own: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _hashed(documents: DataFrame, words: int, percent: int, stages: Stages) -> DataFrame:
-    """Per document its set size, a 128-bit hash of its set, and its regions."""
+    """Per document its set size, a 128-bit hash of its set, an outline of it, and its regions.
+
+    The outline has a bit for each of 1,024 shares of all hashes: whether the set has an odd number there.
+    """
     rarity = documents.sparkSession.sparkContext.broadcast(_rarity(documents, words, stages))
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-         ("regions", pa.list_(pa.int64()))]
+         ("outline", pa.binary()), ("regions", pa.list_(pa.int64()))]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
-            n, a, b, regions = [], [], [], []
+            n, a, b, outlines, regions = [], [], [], [], []
             for _, own in _sets(batch, words):
                 n.append(len(own))
                 a.append(mix(own).sum(dtype=np.uint64))
                 b.append(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+                shares = (own % np.uint64(OUTLINE_BITS)).astype(np.int64)
+                outlines.append(np.packbits(np.bincount(shares, minlength=OUTLINE_BITS) & 1).tobytes())
                 regions.append(_regions(own, rarity.value, percent))
             ends = np.cumsum([0, *map(len, regions)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
                  pa.array(np.array(b, np.uint64).view(np.int64)),
+                 pa.array(outlines, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(regions).view(np.int64)))],
                 schema=schema,
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, regions array<long>"
+        run, "doc_id long, n_shingles long, set_a long, set_b long, outline binary, regions array<long>"
     )
 
 
 def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """(node, n, outline, shingles): the sorted hashes as bytes, their number, and whether each of 1,024 shares holds an odd number."""
+    """(node, shingles): the sorted hashes as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
-            n, outlines, sets = [], [], []
-            for _, own in _sets(batch, words):
-                n.append(len(own))
-                shares = (own % np.uint64(OUTLINE_BITS)).astype(np.int64)
-                outlines.append(np.packbits(np.bincount(shares, minlength=OUTLINE_BITS) & 1).tobytes())
-                sets.append(own.tobytes())
+            sets = [own.tobytes() for _, own in _sets(batch, words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(outlines, pa.binary()), pa.array(sets, pa.binary())],
-                names=["node", "n", "outline", "shingles"],
+                [batch.column("doc_id"), pa.array(sets, pa.binary())], names=["node", "shingles"]
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "node long, n long, outline binary, shingles binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "node long, shingles binary")
 
 
-def _maybe_near(pairs: DataFrame, sets: DataFrame, within: float) -> DataFrame:
+def _maybe_near(pairs: DataFrame, outlines: DataFrame, within: float) -> DataFrame:
     """The pairs (node, pivot) without those whose outlines or sizes already differ too much.
 
     Every shingle that only one of two sets holds changes one bit, so sets
@@ -172,15 +172,15 @@ def _maybe_near(pairs: DataFrame, sets: DataFrame, within: float) -> DataFrame:
             yield batch.select(["node", "pivot"]).filter(pa.array(near))
 
     most = F.floor(within * (F.col("n") + F.col("m")) / (2 - within) + 1e-6)
-    both = pairs.join(sets.select("node", "n", F.col("outline").alias("x")), "node").join(
-        sets.select(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("outline").alias("y")), "pivot"
+    both = pairs.join(outlines.select("node", "n", F.col("outline").alias("x")), "node").join(
+        outlines.select(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("outline").alias("y")), "pivot"
     )
     both = both.withColumn("most", most).where(F.abs(F.col("n") - F.col("m")) <= F.col("most"))
     return both.select("node", "pivot", "x", "y", "most").mapInArrow(run, "node long, pivot long")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame, within: float, stages: Stages) -> DataFrame:
-    """Adds ``apart`` to pairs (node, pivot), the Jaccard distance of their sets; pairs surely further apart than ``within`` are left out."""
+def _distances(near: DataFrame, documents: DataFrame, words: int, stages: Stages) -> DataFrame:
+    """Adds ``apart`` to pairs (node, pivot): the Jaccard distance of their sets, which are made for these documents only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +197,9 @@ def _distances(pairs: DataFrame, sets: DataFrame, within: float, stages: Stages)
                 names=["node", "pivot", "apart"],
             )
 
-    # Once written, the pairs are known to be few or not, so all sets need not be shuffled for few of them.
-    near = stages.write(_maybe_near(pairs, sets, within))
+    # Written tables are known to be small or not, so few documents are looked up without shuffling all texts.
+    nodes = stages.write(near.select(F.explode(F.array("node", "pivot")).alias("doc_id")).distinct())
+    sets = stages.write(_shingle_sets(documents.join(nodes, "doc_id", "left_semi"), words).dropDuplicates(["node"]))
     pivots = near.select("pivot").distinct().join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("y")), "pivot")
     both = near.join(sets.select("node", F.col("shingles").alias("x")), "node").join(pivots, "pivot")
     return both.select("node", "pivot", "x", "y").mapInArrow(run, "node long, pivot long, apart double")
@@ -229,16 +230,21 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90) -> Dat
     )
     members = shared_regions(inside, stages)
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = stages.write(_shingle_sets(documents.join(nodes, "doc_id", "left_semi"), words).dropDuplicates(["node"]))
+    outlines = hashed.join(nodes, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "outline")
+    outlines = stages.write(outlines.dropDuplicates(["node"]))
     within = (100 - percent) / 100
-    groups = link_within_regions(members, lambda pairs: _distances(pairs, sets, within, stages), within, stages, metric=True)
+
+    def measure(pairs: DataFrame) -> DataFrame:
+        return _distances(stages.write(_maybe_near(pairs, outlines, within)), documents, words, stages)
+
+    groups = link_within_regions(members, measure, within, stages, metric=True)
     of_class = classes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id")
     )
     result = hashed.select("doc_id", "n_shingles", "set_a", "set_b").join(of_class, ["set_a", "set_b"], "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
     result = stages.write(result.select("doc_id", "n_shingles", alone.alias("component_id")))
-    stages.drop(hashed, members, sets)
+    stages.drop(hashed, members, outlines)
     return result
 
 
