@@ -24,16 +24,17 @@ def read_history_jdbc(
     url: str,
     table: str,
     properties: Mapping[str, str],
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
     partition_column: str = "src_seq",
-    lower_bound: int = 0,
-    upper_bound: int = 1,
-    num_partitions: int = 1,
     columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The history's input order and audit columns from a database table.
 
     ``columns`` maps this library's column names to the table's when they
-    differ. Bounds only spread the ranges; rows outside them are still read
+    differ. ``num_partitions`` connections read ranges of ``partition_column``
+    at the same time. Bounds only spread the ranges; rows outside them are still read
     by the first and last task. Values are cast to the stored history types.
     """
     names = {c: c for c in ["src_seq", *AUDIT_COLUMNS]}
