@@ -1,8 +1,9 @@
 """Approximate summaries: distinct items, gap percentiles, heavy vendors.
 
-Sketch-based aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna
-for percentiles) keep a bounded buffer per group and merge map-side, so a
-vendor with a third of all rows costs one small sketch per task.
+Percentiles use Greenwald-Khanna sketches, which keep a bounded buffer per
+group and merge map-side, so a vendor with a third of all rows costs one small
+sketch per task. Distinct items are counted exactly: most groups hold only a
+few, which take less room than a sketch.
 """
 
 from __future__ import annotations
@@ -12,18 +13,18 @@ from pyspark.sql import functions as F
 
 from vendorwatch.functions import month_of
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 1000
 
 
-def approx_distinct_items(deduped: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct items per known vendor and calendar month."""
+def approx_distinct_items(deduped: DataFrame) -> DataFrame:
+    """Distinct items per known vendor and calendar month."""
     return (
         deduped.where(F.col("vendor").isNotNull() & F.col("inspection_date").isNotNull())
-        .groupBy("vendor", month_of("inspection_date").alias("month"))
-        .agg(F.approx_count_distinct("item_number", rsd).cast("long").alias("items"))
+        .select("vendor", month_of("inspection_date").alias("month"), "item_number")
+        .distinct()
+        .groupBy("vendor", "month")
+        .agg(F.count("item_number").alias("items"))
     )
 
 
