@@ -79,12 +79,6 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_sums(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each word, in the order of ``word_hashes``, the sum of ``values[byte]`` up to the next word."""
-    starts = _word_starts(data, offsets)
-    return np.add.reduceat(values[data], starts) if len(starts) else starts
-
-
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, and the index of each text's first word (one more entry ends the last)."""
     if not len(data):
