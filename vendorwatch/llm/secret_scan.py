@@ -28,7 +28,6 @@ from vendorwatch.llm.staging import Stages
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
-LONGEST = 256  # characters of a candidate that the tests look at; random data shows long before
 LIMIT = 9.0  # sum of the squared test statistics, in standard deviations, from which a run is surely not random
 SLACK = 0.05  # share of a run that may be regular, such as the header of a key
 STEPS = 4  # by which the sum is counted, per unit
@@ -37,7 +36,6 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 def _departure(found: str) -> str:
     """SQL for how far the string expression ``found`` is from random: the sum of its squared test statistics."""
-    found = f"left({found}, {LONGEST})"
     return f"""transform(array(named_struct(
             's', {found}, 'letters', regexp_replace({found}, '[0-9]', ''),
             'k', case when {found} rlike '^[0-9a-f]+$' then 16D when {found} rlike '^([0-9A-Z]+|[0-9a-z]+)$' then 36D
