@@ -1,7 +1,7 @@
 r"""Personal data: exact forms, and further spans judged by weak supervision.
 
 E-mail addresses, IP addresses, card numbers and phone numbers of a fixed form
-are always found. Other number groups and spelled-out addresses ("name at host
+are always found. Other numbers and spelled-out addresses ("name at host
 dot org") are candidates. Several labelers vote on each: its form, a gazetteer
 of words that announce personal data, its context, and its length. Expectation
 maximisation estimates how reliable each labeler is, without any labels, from
@@ -30,7 +30,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NUMBER = r"(?<![0-9A-Za-z])\(?[0-9]{2,5}(?:[)\x20./-]{1,2}[0-9]{2,5}){1,5}(?![0-9A-Za-z])"
+NUMBER = r"(?<![0-9A-Za-z])\(?[0-9]++(?![A-Za-z])(?:[()\x20./-]{1,2}[0-9]++(?![A-Za-z]))*+"
+GROUPS = r"^\(?[0-9]{2,5}(?:[)\x20./-]{1,2}[0-9]{2,5})+$"  # what a number of 4 to 6 digits must look like
+FORMS = (
+    r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|"
+    r"^[2-9][0-9]{2}[2-9][0-9]{6}$|^\(?0[1-9](?:[()\x20./-]{0,2}[0-9]){6,10}$"
+)
 SPELLED = r"(?i)\b[a-z0-9._-]{2,40}\x20?[(\[\x20]at[)\]\x20]\x20?[a-z0-9-]{2,40}\x20?[(\[\x20]dot[)\]\x20]\x20?[a-z]{2,10}\b"
 ANNOUNCES = (
     r"(?i)\b(tel|phone|mobile|call|fax|card|account|iban|ssn|passport|contact|mail|write|born|"
@@ -65,11 +70,20 @@ def _base(text: str) -> Column:
     )
 
 
+def _numbers(text: str) -> Column:
+    """Numbers of 7 to 30 digits in groups of any length, and shorter ones in several groups."""
+    return F.filter(
+        matches(text, NUMBER, 4),
+        lambda s: F.length(_digits(s["found"])).between(7, 30)
+        | (F.length(_digits(s["found"])).between(4, 6) & s["found"].rlike(GROUPS)),
+    )
+
+
 def _votes(span: Column, before: Column) -> Column:
     """One bit for each labeler that takes the candidate for personal data."""
     found, address = span["found"], span["kind"] == 5
     labelers = (
-        address | found.rlike(r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
+        address | found.rlike(FORMS),
         before.rlike(ANNOUNCES),
         before.rlike(r"[:#(]\x20?$"),
         address | F.length(_digits(found)).between(9, 16),
@@ -124,7 +138,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = texts.select(
         "doc_id", "text", _base("text").alias("base"),
-        F.concat(matches("text", NUMBER, 4), matches("text", SPELLED, 5)).alias("others"),
+        F.concat(_numbers("text"), matches("text", SPELLED, 5)).alias("others"),
     )
 
     def judged(s: Column) -> Column:
