@@ -1,9 +1,10 @@
 r"""Benchmark decontamination: documents that hold passages of evaluation items.
 
-1. **Windows.** The window size follows an item's length: the largest of
-   ``SIZES`` words that fits into the item twice, less one word. Documents are
-   cut into windows one after another, items at every word. So a document that
-   holds an item has at least one window that is exactly a window of the item.
+1. **Windows.** The window size follows an item's length (``SIZES``), so that it
+   fits into the item twice, less one word. Documents are cut into windows one
+   after another, items at every word. So a document that holds an item has at
+   least one window that is exactly a window of the item. Items of 15 words get
+   smaller windows, because they are still similar enough with an outer word changed.
 2. **Fingerprints.** A window's SimHash takes each bit from most of its words.
    Fingerprints at most 3 bits apart agree in at least one of four blocks of 16
    bits, so joining on the blocks finds every pair within that radius.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vendorwatch.llm.corpus import read_corpus
 
-SIZES = (8, 4, 2, 1)
+SIZES = {16: 8, 7: 4, 3: 2, 1: 1}  # words of an item from which windows have so many words
 RADIUS = 3
 BROADCAST_ROWS = 500_000  # block keys of all items (some 40 MB) up to which they are sent to every task
 
@@ -78,7 +79,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     are ignored.
     """
     items = benchmark.where("item_id is not null").select("item_id", F.expr(WORDS).alias("item")).where("size(item) > 0")
-    fits = "element_at(filter(array({}), s -> 2 * s - 1 <= size(item)), 1)".format(", ".join(map(str, SIZES)))
+    fits = "case {} end".format(" ".join(f"when size(item) >= {least} then {size}" for least, size in SIZES.items()))
     items = items.withColumn("size", F.expr(fits)).distinct()
     texts = documents.where("doc_id is not null").select("doc_id", F.expr(WORDS).alias("words"))
     hashed = texts.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
