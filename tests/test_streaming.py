@@ -227,3 +227,43 @@ def test_item_status_stream_survives_a_stop_mid_batch(spark, folder, monkeypatch
     monkeypatch.undo()
     got = jobs.stream_item_status(spark, d, out_dir=out, source=landing.dir, max_files=1)
     _same(got, jobs.item_status(spark, d))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feed_stream_keeps_the_latest_delivery_however_it_is_cut(spark, folder):
+    d = tables(folder)
+    feed = pq.read_table(os.path.join(d, "inspection_feed.parquet")).sort_by("feed_seq")
+    _, expected = rows_of_duckdb(sql_statement("stream_inspection_feed"), d)
+    for parts, max_files in ((1, None), (7, 2)):
+
+        def run(source, out):
+            return jobs.stream_inspection_feed(spark, d, out_dir=out, source=source, max_files=max_files)
+
+        assert rows_of_spark(_run_in_two_parts(run, _pieces(feed, parts), parts // 2 or 1)) == expected
+
+
+def test_feed_batch_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    feed = pq.read_table(os.path.join(tables("sf0.001"), "inspection_feed.parquet")).sort_by("feed_seq")
+    landing = Landing()
+    landing.add(feed.slice(0, feed.num_rows - 1))
+    jobs.stream_inspection_feed(spark, "", out_dir=scratch_dir, source=landing.dir)
+    landing.add(feed.slice(feed.num_rows - 1))
+    jobs.stream_inspection_feed(spark, "", out_dir=scratch_dir, source=landing.dir)
+    written = [len([b for b in os.listdir(os.path.join(scratch_dir, "result", "rows", f"batch_id={n}")) if b.startswith("bucket=")]) for n in (0, 1)]
+    assert written == [64, 1]
+
+
+def test_feed_deliveries_of_one_inspection_are_counted_in_stretches(spark):
+    from vendorwatch.schemas import INSPECTION_FEED
+    from vendorwatch.streaming.feed import CURRENT, merge_deliveries
+
+    rng = random.Random(4)
+    results = [rng.choice(["PASS", "FAIL", None]) for _ in range(300)]
+    blank = dict.fromkeys(INSPECTION_FEED.fieldNames())
+    rows = [tuple((blank | {"feed_seq": i, "inspection_number": 1, "result": r}).values()) for i, r in enumerate(results)]
+    current = spark.createDataFrame([], CURRENT)
+    for part in (rows[:110], rows[110:]):
+        current = merge_deliveries(current, spark.createDataFrame(part, INSPECTION_FEED), stretch=20)
+    got = current.first()
+    changes = sum(a != b for a, b in zip(results, results[1:]))
+    assert (got.feed_seq, got.result, got.first_result, got.versions) == (299, results[-1], results[0], 1 + changes)

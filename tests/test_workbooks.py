@@ -7,7 +7,15 @@ import datetime as dt
 import os
 import tempfile
 import zipfile
+from xml.sax.saxutils import escape
 
+import duckdb
+import pytest
+
+from table_rows import rows_of_spark, tables
+from vendorwatch import jobs
+from vendorwatch.plans import sql_statement
+from vendorwatch.schemas import CANONICAL_COLUMNS
 from vendorwatch.sources.workbooks import parse_status_rows, read_workbook_rows
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -86,3 +94,33 @@ def test_phonetic_readings_are_no_text():
     # A made-up cell text with its reading.
     item = ET.fromstring(f'<si xmlns="{space}"><r><t>ab</t></r><rPh sb="0" eb="1"><t>reading</t></rPh><r><t>c</t></r></si>')
     assert _text_of(item) == "abc"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ingest_from_workbooks_equals_the_ingest_of_their_parsed_rows(spark, folder, scratch_dir):
+    d = tables(folder)
+    got = jobs.ingest_workbooks(spark, d, out_dir=os.path.join(scratch_dir, "new"))
+    con = duckdb.connect()
+    for name in ("ncmr", "offline_inspections", "inspection_history", "sheet_rows"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet')")
+    parsed = sql_statement("parse_status_workbooks")
+    con.execute(f"CREATE VIEW inspection_status AS SELECT * EXCLUDE (file_name, row_number) FROM ({parsed})")
+    con.execute(f"COPY ({sql_statement('new_inspections')}) TO '{scratch_dir}/expected.parquet'")
+    expected = spark.read.parquet(f"{scratch_dir}/expected.parquet").select(*CANONICAL_COLUMNS)
+    assert got.columns == CANONICAL_COLUMNS
+    assert rows_of_spark(got) == rows_of_spark(expected)
+    assert got.where("path = 'QIM'").count() > 0
+
+
+def test_a_folder_of_workbooks_is_the_same_input_as_their_rows(spark, scratch_dir):
+    d = tables("sf0.001")
+    rows = spark.read.parquet(f"{d}/sheet_rows.parquet").collect()
+    books: dict[str, dict] = {}
+    for r in rows:
+        cells = {chr(65 + i): escape(c) for i, c in enumerate(r.cells) if c is not None}
+        books.setdefault(r.file_name, {})[r.row_number] = cells
+    for i, sheet in enumerate(books.values()):
+        _write_xlsx(os.path.join(scratch_dir, f"export{i}.xlsx"), sheet)
+    from_rows = jobs.ingest_workbooks(spark, d, out_dir=f"{scratch_dir}/a")
+    from_files = jobs.ingest_workbooks(spark, d, out_dir=f"{scratch_dir}/b", workbooks=scratch_dir)
+    assert rows_of_spark(from_files) == rows_of_spark(from_rows)

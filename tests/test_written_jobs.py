@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from table_rows import rows_of_spark, tables
 from vendorwatch import jobs
+from vendorwatch.sources.sinks import read_report_set, write_report_set
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -27,10 +28,10 @@ def test_audit_status_is_the_six_lists(spark, folder, scratch_dir):
         ("overdue_6month", jobs.stale_items(spark, d), "key"),
     ]
     expected = []
+    written = read_report_set(spark, os.path.join(scratch_dir, "reports"), [name for name, _, _ in lists])
     for name, df, key in lists:
         expected += [(name, r[0]) for r in df.select(key).collect()]
-        written = spark.read.parquet(os.path.join(scratch_dir, "reports", name))
-        assert rows_of_spark(written) == rows_of_spark(df)
+        assert rows_of_spark(written[name]) == rows_of_spark(df)
     assert got.columns == ["report", "key"]
     assert rows_of_spark(got) == sorted(expected, key=repr)
 
@@ -96,3 +97,35 @@ def test_half_written_table_is_written_again(spark, scratch_dir):
             rows.where("id < 2").write.parquet(path)
             os.remove(os.path.join(path, "_SUCCESS"))
         assert write_once(rows, path).count() == 5
+
+
+def test_readers_see_whole_sets_only(spark, scratch_dir):
+    names = ["a", "b", "c"]
+
+    def values():
+        return {name: df.first()[0] for name, df in read_report_set(spark, scratch_dir, names).items()}
+
+    def reports(value, stops=False):
+        made = {name: spark.range(1).selectExpr(f"{value} v") for name in names}
+        if stops:  # the second report can't be written
+            made["b"] = spark.range(1).selectExpr("raise_error('stopped') v")
+        return made
+
+    assert values() == {}
+    for value in (1, 2, 3):
+        with pytest.raises(Exception, match="stopped"):
+            write_report_set(reports(99, stops=True), scratch_dir)
+        assert set(values().values()) == ({value - 1} if value > 1 else set())
+        write_report_set(reports(value), scratch_dir)
+        assert values() == dict.fromkeys(names, value)
+
+
+def test_new_rows_are_numbered_in_the_order_of_loading(spark):
+    from vendorwatch.plans.ingest import APPEND_ORDER, number_after
+
+    # Made-up rows that tie in id; the purchase order comes after all named columns.
+    rows = [(7, "1", "2024-02-01", "b"), (7, "2", "2024-01-01", "c"), (None, "9", "2025-01-01", "a"), (7, "0", "2024-02-01", "c")]
+    df = spark.createDataFrame(rows, "id long, po_number string, inspection_date string, item_number string")
+    df = df.withColumns({c: F.lit(None).cast("string") for c in APPEND_ORDER if c not in df.columns})
+    got = number_after(df, spark.createDataFrame([(40,)], "src_seq long"))
+    assert {r.src_seq: r.po_number for r in got.collect()} == {41: "9", 42: "2", 43: "1", 44: "0"}

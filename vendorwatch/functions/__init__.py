@@ -19,7 +19,6 @@ from vendorwatch.functions.expressions import (
     remove_literal,
     starts_with,
     strip_whitespace,
-    threshold_flag,
 )
 
 __all__ = [
@@ -41,5 +40,4 @@ __all__ = [
     "remove_literal",
     "starts_with",
     "strip_whitespace",
-    "threshold_flag",
 ]

@@ -148,11 +148,6 @@ def days_since(c: ColumnOrName, as_of: dt.date) -> Column:
     return F.datediff(F.lit(as_of), _col(c))
 
 
-def threshold_flag(cond: Column, when_true, when_false) -> Column:
-    """``when_true`` where the condition holds, else ``when_false`` (null counts as false)."""
-    return F.when(cond, F.lit(when_true)).otherwise(F.lit(when_false))
-
-
 def not_in(c: ColumnOrName, values: Iterable) -> Column:
     """True unless the value is in ``values``; null values are kept (true)."""
     vals = [v for v in values if v is not None]

@@ -21,13 +21,16 @@ from vendorwatch.plans import reports as R
 from vendorwatch.plans import ingest as G
 from vendorwatch.plans import approx as X
 from vendorwatch.plans import identity as I
+from vendorwatch.plans import lots as L
 from vendorwatch.plans import risk as K
-from vendorwatch.schemas import AUDIT_COLUMNS, CANONICAL_COLUMNS, TABLE_SCHEMAS
+from vendorwatch.plans import trend as T
+from vendorwatch.schemas import AUDIT_COLUMNS, CANONICAL_COLUMNS, STATUS_COLUMNS, TABLE_SCHEMAS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
 from vendorwatch.sources import tables as src
-from vendorwatch.sources.workbooks import parse_status_rows
+from vendorwatch.sources.workbooks import parse_status_rows, read_workbook_rows
 from vendorwatch.sources.sinks import stage, write_report_set, write_table
 from vendorwatch.operators import profile_columns
+from vendorwatch.streaming import feed as SF
 from vendorwatch.streaming import history as SH
 from vendorwatch.streaming import ingest as SI
 from vendorwatch.streaming import runner as ST
@@ -130,11 +133,11 @@ def audit_status(
     """The audit job: profile the input, build the six lists, write them, and
     return them as (report, key) rows.
 
-    The timeline is staged once in ``<out_dir>/timeline``, so the
-    six list writes reuse it instead of re-running the de-duplication, and a
-    lost executor re-reads it instead of recomputing the lineage. Each list is
-    written to ``<out_dir>/reports/<name>``, replacing the previous version;
-    the input profile goes to ``<out_dir>/profile``. ``history`` replaces the
+    The timeline and the items' newest rows are staged once in ``out_dir``, so the
+    six list writes reuse them instead of re-running the de-duplication, and a
+    lost executor re-reads them instead of recomputing the lineage. The lists are
+    written as one set under ``<out_dir>/reports`` (see ``read_report_set``),
+    the input profile to ``<out_dir>/profile``. ``history`` replaces the
     stored history as input, for example by the table that a load has left.
     """
     out_dir = out_dir or work_dir(spark, "audit_status", run_key(tables_dir, s))
@@ -145,10 +148,8 @@ def audit_status(
         A.dedup_inspections(A.enrich_inspections(history, _families(spark, tables_dir), s), s), history, s
     )
     timeline = stage(timeline, os.path.join(out_dir, "timeline"))
-    reports = A.audit_reports(timeline, s)
-    paths = write_report_set(reports, os.path.join(out_dir, "reports"))
-    written = {name: spark.read.parquet(path) for name, path in paths.items()}
-    return A.report_keys(written)
+    newest = stage(A.last_items(timeline, s), os.path.join(out_dir, "last_items"))
+    return A.report_keys(write_report_set(A.audit_reports(timeline, s, newest), os.path.join(out_dir, "reports")))
 
 
 def dedup_dropped_rows(
@@ -194,6 +195,32 @@ def latest_per_vendor_item(spark: SparkSession, tables_dir: str, s: AuditSetting
     return V.latest_per_vendor_item(_timeline(spark, tables_dir, s), s)
 
 
+# ---------------------------------------------------------------- the audit over time
+
+
+def audit_trend(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """The lengths of the six inspection-priority lists at every quarter's end.
+
+    The timeline feeds five windows, so it is staged once under the job's folder.
+    """
+    scratch = work_dir(spark, "audit_trend", run_key(tables_dir, s))
+    dated = src.read_audit_columns(spark, tables_dir).where(F.col("inspection_date").isNotNull())
+    deduped = A.dedup_inspections(A.enrich_inspections(dated, _families(spark, tables_dir), s), s)
+    return T.audit_trend(stage(A.activity_timeline(deduped, dated, s), os.path.join(scratch, "timeline")), s)
+
+
+def judge_backtest(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """How often items failed an inspection, by what they had been judged before it."""
+    return T.judge_backtest(_deduped(spark, tables_dir, s), s)
+
+
+def failed_lot_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final result of every failed lot after its re-inspections."""
+    return L.failed_lot_outcomes(
+        src.read_feed(spark, tables_dir), work_dir(spark, "failed_lot_outcomes", run_key(tables_dir))
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -277,16 +304,24 @@ def loaded_ids(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST)
     return G.loaded_ids(src.read_history(spark, tables_dir), s)
 
 
-def online_canonical(spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST) -> DataFrame:
+def online_canonical(
+    spark: SparkSession, tables_dir: str, s: IngestSettings = INGEST, status: DataFrame | None = None
+) -> DataFrame:
     """Eligible export rows joined to their live defect reports, as canonical rows."""
-    return G.online_canonical(src.read_status(spark, tables_dir), clean_ncmr(spark, tables_dir, s), s)
+    if status is None:
+        status = src.read_status(spark, tables_dir)
+    return G.online_canonical(status, clean_ncmr(spark, tables_dir, s), s)
 
 
 def _new_rows(
-    spark: SparkSession, tables_dir: str, s: IngestSettings, history: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    s: IngestSettings,
+    history: DataFrame | None = None,
+    status: DataFrame | None = None,
 ) -> DataFrame:
     return G.new_inspections(
-        online_canonical(spark, tables_dir, s),
+        online_canonical(spark, tables_dir, s, status),
         loaded_ids(spark, tables_dir, s) if history is None else G.loaded_ids(history, s),
         src.read_offline(spark, tables_dir),
         s,
@@ -438,6 +473,26 @@ def parse_status_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_status_rows(src.read_sheet_rows(spark, tables_dir))
 
 
+def ingest_workbooks(
+    spark: SparkSession,
+    tables_dir: str,
+    s: IngestSettings = INGEST,
+    out_dir: str | None = None,
+    workbooks: str | None = None,
+) -> DataFrame:
+    """The ingest from inspection-status workbooks, which take the place of the online export.
+
+    The workbooks are the ``.xlsx`` files under the folder ``workbooks``, or
+    else the stored raw rows of such files. The new canonical inspections are
+    written as a table, replacing the previous output, and returned as written.
+    """
+    out = out_dir or work_dir(spark, "ingest_workbooks", run_key(tables_dir, s, workbooks))
+    raw = read_workbook_rows(spark, workbooks) if workbooks else src.read_sheet_rows(spark, tables_dir)
+    status = parse_status_rows(raw).select(*STATUS_COLUMNS)
+    write_table(_new_rows(spark, tables_dir, s, status=status), out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 
@@ -466,6 +521,13 @@ def vendor_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.vendor_identity_groups(history, scratch)
 
 
+def vendor_identity_groups_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor codes of both inspection systems grouped by the names they carry, spellings counting as one."""
+    scratch = work_dir(spark, "vendor_identity_groups_by_name", run_key(tables_dir))
+    history = src.read_table(spark, tables_dir, "inspection_history", columns=["vendor_code", "vendor"])
+    return I.vendor_identity_groups_by_name(history, src.read_feed(spark, tables_dir), scratch)
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Each streaming job reads its arriving table as a file stream (a folder of
@@ -552,6 +614,15 @@ def stream_vendor_monthly_results(
     return SH.vendor_monthly_results_stream(stream, out)
 
 
+def stream_inspection_feed(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """One current row per inspection of the second system, as its export files land."""
+    out = out_dir or work_dir(spark, "stream_inspection_feed", run_key(tables_dir, source))
+    return SF.inspection_feed_stream(_stream_of(spark, tables_dir, "inspection_feed", source, max_files), out)
+
+
 # ---------------------------------------------------------------- reject risk
 
 

@@ -1,5 +1,6 @@
 """Reusable DataFrame operators: relational building blocks and ordering rules."""
 
+from vendorwatch.operators.chains import chain_heads, connected_components
 from vendorwatch.operators.ordering import (
     EXEMPT,
     OFFLINE,
@@ -7,6 +8,7 @@ from vendorwatch.operators.ordering import (
     keep_first,
     largest_first,
     month_chunk,
+    next_sums_within,
     positions_within,
     recency_order,
     recency_sort_key,
@@ -16,16 +18,8 @@ from vendorwatch.operators.ordering import (
     winners,
 )
 from vendorwatch.operators.relational import (
-    add_constant_columns,
     anti_join,
-    conform_schema,
-    count_by_key,
-    count_having,
-    distinct_keys,
     distinct_rows,
-    drop_columns,
-    filter_exclude_pattern,
-    filter_exclude_values,
     filter_in_list,
     filter_incremental,
     filter_lookback,
@@ -33,7 +27,6 @@ from vendorwatch.operators.relational import (
     join_lookup,
     join_null_safe,
     profile_columns,
-    split_by_prefix,
     union_by_name,
 )
 
@@ -41,16 +34,10 @@ __all__ = [
     "EXEMPT",
     "OFFLINE",
     "ONLINE",
-    "add_constant_columns",
     "anti_join",
-    "conform_schema",
-    "count_by_key",
-    "count_having",
-    "distinct_keys",
+    "chain_heads",
+    "connected_components",
     "distinct_rows",
-    "drop_columns",
-    "filter_exclude_pattern",
-    "filter_exclude_values",
     "filter_in_list",
     "filter_incremental",
     "filter_lookback",
@@ -60,13 +47,13 @@ __all__ = [
     "keep_first",
     "largest_first",
     "month_chunk",
+    "next_sums_within",
     "positions_within",
     "profile_columns",
     "recency_order",
     "recency_sort_key",
     "running_sums_within",
     "smallest_first",
-    "split_by_prefix",
     "top_n",
     "union_by_name",
     "winners",

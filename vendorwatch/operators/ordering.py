@@ -11,8 +11,9 @@ all rows) never lands whole in one task:
   partial ``WindowGroupLimit`` before the shuffle and a final one after it.
 * ``positions_within`` numbers every row of a group by splitting the sorted
   group into chunks and adding per-chunk offsets; ``running_sums_within``
-  carries sums over earlier rows the same way. A row's chunk is a plain
-  function of the row, so however often Spark evaluates it, it is the same.
+  carries sums over earlier rows the same way, and ``next_sums_within`` sums
+  over the next few. A row's chunk is a plain function of the row, so however
+  often Spark evaluates it, it is the same.
 """
 
 from __future__ import annotations
@@ -212,3 +213,33 @@ def running_sums_within(
     drop = ["_chunk", "_local", "_offset"]
     drop += [f"_{p}_{name}" for name in sums for p in ("v", "l", "c")]
     return out.drop(*drop)
+
+
+def next_sums_within(
+    df: DataFrame, key: str, order: Sequence[Column], chunk: Column, sums: Mapping[str, Column], n: int
+) -> DataFrame:
+    """Add, for each ``name: expr`` in ``sums``, the sum of ``expr`` over the
+    next ``n`` rows of the ``key`` group in ``order`` (0 for its last row).
+
+    ``chunk`` splits a hot key into contiguous chunks. Rows with ``n``
+    followers in their chunk get their sums there. The others need rows of
+    later chunks, at most the first ``n`` of each; these few rows of every
+    chunk meet in a second window. ``order`` must end in a unique column.
+    """
+    own = Window.partitionBy(key, "_chunk").orderBy(*order)
+    following = own.rowsBetween(1, n)
+    rows = df.withColumns({"_chunk": chunk, **{f"_v_{name}": expr for name, expr in sums.items()}})
+    rows = rows.withColumns(
+        {
+            "_place": F.row_number().over(own),
+            "_after": F.count(F.lit(1)).over(following),
+            **{name: F.sum(f"_v_{name}").over(following) for name in sums},
+        }
+    )
+    inner = (F.col("_after") == n) & (F.col("_place") > n)
+    border = Window.partitionBy(key, "_inner").orderBy(*order).rowsBetween(1, n)
+    rows = rows.withColumn("_inner", F.when(inner, F.col("_chunk")))
+    for name in sums:
+        across = F.when(F.col("_after") == n, F.col(name)).otherwise(F.sum(f"_v_{name}").over(border))
+        rows = rows.withColumn(name, F.coalesce(across, F.lit(0)))
+    return rows.drop("_chunk", "_place", "_after", "_inner", *[f"_v_{name}" for name in sums])

@@ -1,4 +1,4 @@
-"""Relational operators: projection, filters, joins, distinct, counts, union.
+"""Relational operators: filters, joins, distinct rows, union, profile.
 
 Thin, named wrappers over DataFrame methods that fix the null semantics the
 jobs depend on (which filters keep nulls, which joins match null to null).
@@ -10,28 +10,11 @@ size is under ``spark.sql.autoBroadcastJoinThreshold``.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vendorwatch.functions import not_in, not_matching, starts_with
-
-
-def conform_schema(df: DataFrame, renames: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
-    """Rename columns by mapping, then select ``columns`` in order."""
-    return df.withColumnsRenamed(dict(renames)).select(*columns)
-
-
-def add_constant_columns(df: DataFrame, values: Mapping[str, tuple[object, str]]) -> DataFrame:
-    """Set columns to constants (value, Spark type), replacing existing ones."""
-    return df.withColumns({c: F.lit(v).cast(t) for c, (v, t) in values.items()})
-
-
-def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop columns; columns that are absent are ignored."""
-    return df.drop(*columns)
-
 
 def filter_in_list(df: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Keep rows whose value is in ``values``; null is dropped."""
@@ -53,35 +36,28 @@ def filter_incremental(
     )
 
 
-def filter_exclude_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Drop rows whose value is listed; null values are kept."""
-    return df.where(not_in(column, values))
-
-
-def filter_exclude_pattern(df: DataFrame, column: str, pattern: str | None) -> DataFrame:
-    """Drop rows containing a case-sensitive regex match; null values are kept."""
-    return df.where(not_matching(column, pattern))
-
-
-def split_by_prefix(df: DataFrame, column: str, prefix: str) -> tuple[DataFrame, DataFrame]:
-    """(rows starting with ``prefix``, all other rows); null goes to the second."""
-    p = starts_with(column, prefix)
-    return df.where(p), df.where(~p)
-
-
 def filter_lookback(df: DataFrame, column: str, as_of: dt.date, days: int) -> DataFrame:
     """Keep rows dated strictly later than ``as_of - days``; null dates dropped."""
     return df.where(F.col(column) > F.date_sub(F.lit(as_of), days))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+NULL_SHARES = 64  # parts that the rows without a key are dealt into
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "left", shares: int = NULL_SHARES) -> DataFrame:
     """Join on one column where null matches null; the right side's key is dropped.
 
-    Spark plans ``<=>`` as an ordinary hash or sort-merge key, so the null
-    group is one (possibly hot) key that adaptive skew handling can split.
+    Most rows of ``left`` may have no key. A hash of their other columns deals
+    them into ``shares`` parts, and each part meets its own copy of the right
+    side's rows without a key. So a shuffle spreads them over as many tasks,
+    and every pair still arises once. A left join keeps unmatched rows once.
     """
-    r = right.withColumnRenamed(key, "_rkey")
-    return left.join(r, left[key].eqNullSafe(r["_rkey"]), how).drop("_rkey")
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(shares))).otherwise(0)
+    parts = F.when(F.col(key).isNull(), F.sequence(F.lit(0), F.lit(shares - 1))).otherwise(F.array(F.lit(0)))
+    dealt = left.withColumn("_part", part.cast("int"))
+    copies = right.withColumn("_rpart", F.explode(parts)).withColumnRenamed(key, "_rkey")
+    same = F.col(key).eqNullSafe(F.col("_rkey")) & (F.col("_part") == F.col("_rpart"))
+    return dealt.join(copies, same, how).drop("_part", "_rpart", "_rkey")
 
 
 def join_lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -99,20 +75,6 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates(list(columns)) if columns else df.distinct()
 
 
-def distinct_keys(df: DataFrame, column: str) -> DataFrame:
-    return df.select(column).distinct()
-
-
-def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; keys without rows do not appear."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def count_having(df: DataFrame, keys: Sequence[str], minimum: int, name: str = "size") -> DataFrame:
-    """Rows per key with null keys dropped, kept when the count is at least ``minimum``."""
-    return count_by_key(df.dropna(subset=list(keys)), keys, name).where(F.col(name) >= minimum)
-
-
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """Bag union aligned by column name; columns missing on one side become null."""
     out = frames[0]
@@ -156,11 +118,3 @@ def flag_membership(df: DataFrame, members: DataFrame, keys: Sequence[str], flag
     """
     m = members.select(*keys).distinct().withColumn(flag, F.lit(True))
     return df.join(m, on=list(keys), how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -315,14 +315,25 @@ def stale_items(timeline: DataFrame, s: AuditSettings = AUDIT) -> DataFrame:
     )
 
 
-def audit_reports(timeline: DataFrame, s: AuditSettings = AUDIT) -> dict[str, DataFrame]:
-    """The six inspection-priority lists, all from one timeline."""
+def last_items(timeline: DataFrame, s: AuditSettings = AUDIT) -> DataFrame:
+    """Result and reject code of the newest inspections of every item."""
+    newest = last_n_per_key(timeline.where(F.col("branch") < EXEMPT), "item_key", s.last_n)
+    return newest.select("item_key", "results", "reject_code")
+
+
+def audit_reports(
+    timeline: DataFrame, s: AuditSettings = AUDIT, newest: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The six inspection-priority lists, all from one timeline.
+
+    ``newest`` is ``last_items``'s result, if a caller has it stored; two lists use it.
+    """
     deduped = timeline.where(F.col("branch") < EXEMPT)
-    last_items = last_n_per_key(deduped, "item_key", s.last_n)
+    newest = last_items(timeline, s) if newest is None else newest
     return {
-        "items": judge_last_n(last_items, "item_key", s.last_n),
+        "items": judge_last_n(newest, "item_key", s.last_n),
         "product_family": family_status(deduped, s),
-        "rek_key": functional_rejects_from(last_items, s),
+        "rek_key": functional_rejects_from(newest, s),
         "overdue": vendor_overdue(timeline, s),
         "unNewItem": established_items(deduped, s),
         "overdue_6month": stale_items(timeline, s),

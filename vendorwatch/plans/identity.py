@@ -1,72 +1,58 @@
-"""Supplier identities: vendor codes and names that refer to each other.
+"""Supplier identities: vendor codes that share names, over any number of steps.
 
-The history links each vendor code to the (trimmed) vendor names stored with
-it. Codes and names form a bipartite graph; its connected components are
-supplier identities. Components are found by label propagation: every code
-starts with itself as label; each round, a name takes the smallest label of
-its codes and a code the smallest label of its names. Each round is two
-joins and two grouped minimums over the distinct edges; labels are
-written under ``scratch`` every round so the lineage stays one round deep, and the loop
-stops when no label changes.
+Every row links a vendor code to a name. Codes joined by any chain of such
+links are one supplier. Only codes take part in the search for connected
+groups: each code is linked to the smallest code of every name it carries,
+which joins the same codes with one link a row.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendorwatch.functions import strip_whitespace
+from vendorwatch.operators import connected_components
 from vendorwatch.sources.sinks import stage
 
 
-def identity_edges(history: DataFrame) -> DataFrame:
-    """Distinct (vendor_code, name) links, names trimmed of Unicode white space."""
-    return (
-        history.where(F.col("vendor_code").isNotNull() & F.col("vendor").isNotNull())
-        .select("vendor_code", strip_whitespace("vendor").alias("name"))
-        .distinct()
-    )
+def plain_name(name: str) -> Column:
+    """A name in upper case without white space and punctuation, so that spellings of one name agree.
+
+    A name of nothing else stays as it is, trimmed.
+    """
+    letters = F.regexp_replace(F.upper(name), r"(?U)[\s\p{P}]+", "")
+    return F.when(letters != "", letters).otherwise(strip_whitespace(name))
 
 
-def component_labels(edges: DataFrame, scratch: str) -> DataFrame:
-    """(vendor_code, label): the smallest code, in binary string order, of the
-    code's connected component.
+def supplier_groups(links: DataFrame, scratch: str) -> DataFrame:
+    """One row per code of ``links`` (vendor_code, name): its group's smallest
+    code in binary order, and how many codes and names the group holds.
 
-    Labels only ever decrease and are drawn from a finite set, so the loop
-    always ends; it runs once more than the component's diameter in codes.
+    Links with a null on either side are left out.
     """
-    edges = stage(edges, os.path.join(scratch, "edges"))
-    labels = edges.select("vendor_code").distinct().withColumn("label", F.col("vendor_code"))
-    rounds = 0
-    while True:
-        rounds += 1
-        name_labels = edges.join(labels, "vendor_code").groupBy("name").agg(F.min("label").alias("label"))
-        new = edges.join(name_labels, "name").groupBy("vendor_code").agg(F.min("label").alias("label"))
-        new = stage(new, os.path.join(scratch, f"labels_{rounds}"))
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "vendor_code")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
+    links = stage(links.dropna().distinct(), os.path.join(scratch, "links"))
+    least = links.groupBy("name").agg(F.min("vendor_code").alias("b"))
+    edges = links.join(least, "name").select(F.col("vendor_code").alias("a"), "b").distinct()
+    found = connected_components(edges, scratch).withColumnRenamed("node", "vendor_code")
+    groups = links.join(found, "vendor_code").groupBy("component").agg(
+        F.min("vendor_code").alias("group_code"),
+        F.count_distinct("vendor_code").alias("codes"),
+        F.count_distinct("name").alias("names"),
+    )
+    return found.join(groups, "component").select("vendor_code", "group_code", "codes", "names")
 
 
 def vendor_identity_groups(history: DataFrame, scratch: str) -> DataFrame:
-    """One row per vendor code: its identity's smallest code and how many codes
-    and names the identity holds."""
-    edges = identity_edges(history)
-    labels = component_labels(edges, scratch)
-    sizes = (
-        edges.join(labels, "vendor_code")
-        .groupBy("label")
-        .agg(F.count_distinct("vendor_code").alias("codes"), F.count_distinct("name").alias("names"))
-    )
-    return labels.join(sizes, "label").select(
-        "vendor_code", F.col("label").alias("group_code"), "codes", "names"
+    """Groups of vendor codes by the names stored with them, compared exactly but for surrounding white space."""
+    return supplier_groups(history.select("vendor_code", strip_whitespace("vendor").alias("name")), scratch)
+
+
+def vendor_identity_groups_by_name(history: DataFrame, feed: DataFrame, scratch: str) -> DataFrame:
+    """Groups of vendor codes across both inspection systems, spellings of a name counting as one."""
+    named = history.select("vendor_code", plain_name("vendor").alias("name")).unionByName(
+        feed.select(F.col("supplier_number").alias("vendor_code"), plain_name("supplier_name").alias("name"))
     )
+    return supplier_groups(named, scratch)

@@ -31,6 +31,7 @@ from vendorwatch.operators import (
     filter_in_list,
     filter_incremental,
     join_null_safe,
+    positions_within,
     union_by_name,
 )
 from vendorwatch.schemas import CANONICAL_COLUMNS, CANONICAL_FIELDS, STATUS_COLUMNS
@@ -265,18 +266,21 @@ def ncmr_orphans(ncmr: DataFrame, status: DataFrame) -> DataFrame:
     return anti_join(counts, referenced, "ncmr_number")
 
 
-def number_after(rows: DataFrame, history: DataFrame, order: list[str] | None = None) -> DataFrame:
+# The order in which new rows are appended to the stored history.
+APPEND_ORDER = [
+    "id", "inspection_date", "item_number", "vendor", "inspector", "lot_number", "results", "reject_code", "path",
+]
+
+
+def number_after(rows: DataFrame, history: DataFrame, order: list[str] = APPEND_ORDER) -> DataFrame:
     """Give ``rows`` new ``src_seq`` values after every stored one.
 
-    Rows are numbered 1, 2, ... in ``order`` (all columns by default, nulls
-    first) and offset by the largest stored ``src_seq``. ``order`` starts with
-    ``id``, whose ranges split the numbering over many tasks.
+    Rows are numbered 1, 2, ... in ``order``, then by their other columns
+    (nulls first), and offset by the largest stored ``src_seq``. ``order``
+    starts with ``id``, whose ranges split the numbering over many tasks.
     Rows equal in every ordering column are interchangeable, so their
     relative numbering does not change the result.
     """
-    from vendorwatch.operators import positions_within
-
-    order = order or list(rows.columns)
     rest = [c for c in rows.columns if c not in order]
     sort = [F.col(c).asc_nulls_first() for c in [*order, *rest]]
     top = history.select(F.coalesce(F.max("src_seq"), F.lit(0)).alias("m")).scalar()

@@ -135,6 +135,25 @@ SHEET_ROWS = T.StructType(
     ]
 )
 
+# The second inspection system's export, delivered file by file.
+INSPECTION_FEED = _struct(
+    ("feed_seq", L),
+    ("file_name", S),
+    ("delivered_at", TS),
+    ("inspection_number", L),
+    ("repeats_number", L),
+    ("re_inspection", S),
+    ("date", D),
+    ("supplier_number", S),
+    ("supplier_name", S),
+    ("part_number", S),
+    ("lot_number", S),
+    ("inspector_name", S),
+    ("total_quantity_received", L),
+    ("result", S),
+    ("defect_code", S),
+)
+
 PARSED_STATUS = _struct(("file_name", S), ("row_number", I), *STATUS_FIELDS)
 
 # Columns added by enrichment and de-duplication.
@@ -149,4 +168,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "offline_inspections": OFFLINE_INSPECTIONS,
     "product_family": PRODUCT_FAMILY,
     "sheet_rows": SHEET_ROWS,
+    "inspection_feed": INSPECTION_FEED,
 }

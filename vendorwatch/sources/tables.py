@@ -60,3 +60,7 @@ def read_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sheet_rows")
+
+
+def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "inspection_feed")

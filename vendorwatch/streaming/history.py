@@ -28,13 +28,12 @@ from vendorwatch.plans import activity as V
 from vendorwatch.plans import audit as A
 from vendorwatch.schemas import AUDIT_COLUMNS, DEDUP_COLUMNS, ENRICHED_COLUMNS, INSPECTION_HISTORY
 from vendorwatch.settings import AUDIT, AuditSettings
-from vendorwatch.sources.sinks import stage, write_report_set
+from vendorwatch.sources.sinks import read_report_set, stage, write_report_set
 from vendorwatch.streaming.runner import (
     BatchStore,
     latest_version,
     previous_version,
     publish_version,
-    read_or_empty,
     run_until_caught_up,
     write_once,
 )
@@ -142,7 +141,7 @@ def audit_status_stream(
     """Rewrite the six inspection-priority lists after every batch.
 
     The lists are built from every stored row (de-duplicated once per batch)
-    and written to ``<out_dir>/reports/<name>``; the batch's timeline is
+    and written as one set under ``<out_dir>/reports``; the batch's timeline is
     staged in ``<out_dir>/timeline`` so the six lists share one
     de-duplication. Returns the lists as
     (report, key) rows after catching up.
@@ -158,10 +157,8 @@ def audit_status_stream(
         write_report_set(A.audit_reports(timeline, s), reports_dir)
 
     run_until_caught_up(stream, on_batch, out_dir, "audit_status")
-    empty = spark.createDataFrame([], arrived.schema)
-    schemas = {name: df.schema for name, df in A.audit_reports(empty.select(*DEDUP_COLUMNS), s).items()}
-    written = {name: read_or_empty(spark, os.path.join(reports_dir, name), sc) for name, sc in schemas.items()}
-    return A.report_keys(written)
+    nothing = A.audit_reports(spark.createDataFrame([], arrived.schema).select(*DEDUP_COLUMNS), s)
+    return A.report_keys(read_report_set(spark, reports_dir, A.REPORT_NAMES) or nothing)
 
 
 # ---------------------------------------------------------------- monthly results

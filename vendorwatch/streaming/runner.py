@@ -144,14 +144,6 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one with ``schema`` if none is there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of a table kept as ``<root>/batch_id=<n>``
     full copies, as named by ``<root>/_latest``; empty before the first one."""
