@@ -24,6 +24,7 @@ from vendorwatch.plans import identity as I
 from vendorwatch.plans import lots as L
 from vendorwatch.plans import risk as K
 from vendorwatch.plans import trend as T
+from vendorwatch.plans import unified as U
 from vendorwatch.schemas import AUDIT_COLUMNS, CANONICAL_COLUMNS, STATUS_COLUMNS, TABLE_SCHEMAS
 from vendorwatch.settings import AUDIT, INGEST, AuditSettings, IngestSettings, run_key, work_dir
 from vendorwatch.sources import tables as src
@@ -433,19 +434,16 @@ def judge_changes(
 ) -> DataFrame:
     """Vendor items whose judgement changes when the new inspections are loaded.
 
-    The new rows are numbered after every stored row in order of (id, date,
-    item, vendor, inspector, lot), nulls first. Only items sharing a
+    The new rows are numbered as the load numbers them. Only items sharing a
     de-duplication group with a new row can change, so both judgements are
     computed for those items alone, from every row of the groups reaching them.
-    The new rows are staged under the job's folder, so the ingest runs once;
-    the stored rows are re-read and enriched where needed, which is a scan
-    and a broadcast lookup.
+    The new rows, these items and their rows are staged under the job's
+    folder, so neither judgement repeats the work of the other.
     """
     history = src.read_audit_columns(spark, tables_dir)
     families = _families(spark, tables_dir)
-    order = ["id", "inspection_date", "item_number", "vendor", "inspector", "lot_number"]
     scratch = work_dir(spark, "judge_changes", run_key(tables_dir, a, s))
-    added = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), history, order)
+    added = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), history)
     added = stage(added, os.path.join(scratch, "added"))
     stored = A.with_group_id(A.enrich_inspections(history, families, a), a).withColumn("_new", F.lit(False))
     fresh = A.with_group_id(A.enrich_inspections(added.select(*history.columns), families, a), a)
@@ -453,6 +451,7 @@ def judge_changes(
     rows = stored.unionByName(fresh)
     touched = fresh.select(A.GROUP_ID).distinct()
     keys, scope = A.rows_for_keys(rows, touched, "item_key")
+    keys, scope = stage(keys, os.path.join(scratch, "keys")), stage(scope, os.path.join(scratch, "scope"))
     enriched_cols = [c for c in stored.columns if c not in ("branch", A.GROUP_ID, "_new")]
     before = A.item_status(A.dedup_inspections(scope.where(~F.col("_new")).select(*enriched_cols), a), a)
     after = A.item_status(A.dedup_inspections(scope.select(*enriched_cols), a), a)
@@ -528,6 +527,21 @@ def vendor_identity_groups_by_name(spark: SparkSession, tables_dir: str) -> Data
     return I.vendor_identity_groups_by_name(history, src.read_feed(spark, tables_dir), scratch)
 
 
+def unified_inspections(
+    spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT, out_dir: str | None = None
+) -> DataFrame:
+    """The inspections of both systems in one table, written (replacing the previous one) and returned as written."""
+    out = out_dir or work_dir(spark, "unified_inspections", run_key(tables_dir, s))
+    groups = vendor_identity_groups_by_name(spark, tables_dir)
+    write_table(U.unified_inspections(_deduped(spark, tables_dir, s), src.read_feed(spark, tables_dir), groups), out)
+    return spark.read.parquet(out)
+
+
+def supplier_quality_shifts(spark: SparkSession, tables_dir: str, s: AuditSettings = AUDIT) -> DataFrame:
+    """When each supplier's reject rate changed most, over both systems."""
+    return U.supplier_quality_shifts(unified_inspections(spark, tables_dir, s))
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Each streaming job reads its arriving table as a file stream (a folder of
