@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from vendorwatch.llm.staging import Stages
 from vendorwatch.llm.text_hashes import mix, slices, text_bytes, word_hashes
 
 SHARD = 3_000_000  # tokens that one task scores, about
+LOOKED_UP = 1 << 19  # pairs that are looked up at a time
 WEIGHT = 8.0  # how many observations the single-word estimate counts for
 END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text, and for what precedes its first word
 NO_ID = -(1 << 63)  # stands for a null document number while packed
@@ -74,11 +76,15 @@ class Trie:
             np.frombuffer(data, np.uint8, n, at + 4 * n), np.frombuffer(data, np.float32, 256, 16),
         )
 
+    @cached_property
+    def children(self) -> np.ndarray:
+        """Where each word's children begin. Ones before a word's zero are children, zeros are not."""
+        ends = np.flatnonzero(np.unpackbits(self.pointers) == 0)
+        return np.append(0, ends - np.arange(len(ends)))
+
     def find(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The value of each pair (place of the word, hash of the word before), or nan."""
-        ends = np.flatnonzero(np.unpackbits(self.pointers) == 0)[: int(word.max(initial=-1)) + 1]
-        ends = ends - np.arange(len(ends))  # zeros before a word's own do not count as children
-        lo, stop = np.append(0, ends)[word], ends[word]
+        lo, stop = self.children[word], self.children[word + 1]
         hi = stop.copy()
         while (open_ := lo < hi).any():  # the first child not below the one sought, within the word's own
             middle = (lo + hi) // 2
@@ -147,39 +153,46 @@ def _score_shard(table: pa.Table, hot: np.ndarray, totals: np.ndarray, everythin
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-    word, before, n = column("word", np.uint64), column("before", np.uint32), column("n", np.uint32).astype(np.int64)
     docs = [len(x) // 8 for x in table.column("row").to_pylist()]
     pairs = [len(x) // 4 for x in table.column("doc").to_pylist()]
-    doc = column("doc", np.uint32) + np.repeat(np.cumsum([0, *docs[:-1]]), pairs)
-    held = column("held", np.bool_)
-
-    order = np.lexsort((before, word))
-    word, before, n, doc = word[order], before[order], n[order], doc[order]
-    train = np.where(held[doc], 0, n)
-    starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-    place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(word))))
-    seen = np.add.reduceat(train, starts)
+    out = {"row": column("row", np.int64), "doc_id": column("ids", np.int64), "held_out": column("held", np.bool_)}
+    held = out["held_out"]
+
+    # Every pair's values are brought into order one after another, so that few of them exist twice.
+    word, before = column("word", np.uint64), column("before", np.uint32)
+    order = np.lexsort((before, word)).astype(np.int32)
+    word, before, n = word[order], before[order], column("n", np.uint32)[order]
+    doc = column("doc", np.uint32) + np.repeat(np.cumsum([0, *docs[:-1]], dtype=np.uint32), pairs)
+    doc = doc[order]
+    del table, order
+
+    new_word = np.append(True, word[1:] != word[:-1])
+    first = np.flatnonzero(new_word | np.append(True, before[1:] != before[:-1]))
+    starts = np.flatnonzero(new_word)
+    words = word[starts]
+    del word
+    place = (np.cumsum(new_word, dtype=np.int32) - 1).astype(np.int32)
+    train = np.where(held[doc], np.uint32(0), n)
+    seen = np.add.reduceat(train, starts, dtype=np.int64)
     if len(hot):
-        at = np.minimum(np.searchsorted(hot, word[starts]), len(hot) - 1)
-        seen = np.where(hot[at] == word[starts], totals[at], seen)
+        at = np.minimum(np.searchsorted(hot, words), len(hot) - 1)
+        seen = np.where(hot[at] == words, totals[at], seen)
     single = WEIGHT * (seen + 1) / everything
 
-    first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])))
-    together = np.add.reduceat(train, first)
+    together = np.add.reduceat(train, first, dtype=np.int64)
     kept, together = first[together > 0], together[together > 0]
     trie = Trie.build(np.bincount(place[kept], minlength=len(starts)), before[kept], np.log10(together + single[place[kept]]))
-
-    found = trie.find(place, before)
-    value = np.where(np.isnan(found), np.log10(single)[place], found) - np.log10(seen + WEIGHT)[place]
-    sums = {
-        "n_tokens": n,
-        "n_known": n * (seen > 0)[place],
-        "base_score": n * np.log10(seen + 1)[place],
-        "score": n * value,
-    }
-    out = {"row": column("row", np.int64), "doc_id": column("ids", np.int64), "held_out": held}
-    out |= {k: np.bincount(doc, v, len(held)) for k, v in sums.items()}
-    return pa.table(out)
+    del train, first, together, kept
+
+    sums = {name: np.zeros(len(held)) for name in ("n_tokens", "n_known", "base_score", "score")}
+    for lo in range(0, len(n), LOOKED_UP):
+        part = slice(lo, lo + LOOKED_UP)
+        at, times, own = place[part], n[part].astype(np.float64), doc[part]
+        found = trie.find(at, before[part])
+        value = np.where(np.isnan(found), np.log10(single[at]), found) - np.log10(seen[at] + WEIGHT)
+        for name, each in (("n_tokens", 1), ("n_known", seen[at] > 0), ("base_score", np.log10(seen[at] + 1)), ("score", value)):
+            sums[name] += np.bincount(own, times * each, len(held))
+    return pa.table(out | sums)
 
 
 def score_texts(documents: DataFrame, shard_tokens: int = SHARD) -> DataFrame:
