@@ -15,48 +15,69 @@ r"""Benchmark decontamination: documents that hold passages of evaluation items.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendorwatch.llm.corpus import read_corpus
+from vendorwatch.llm.staging import Stages
 
 SIZES = {16: 8, 7: 4, 3: 2, 1: 1}  # words of an item from which windows have so many words
 RADIUS = 3
+BLOCKS = 4 << 16  # four places of 16 bits
 BROADCAST_ROWS = 500_000  # block keys of all items (some 40 MB) up to which they are sent to every task
 
 WORDS = r"filter(split(lower(coalesce(text, '')), '[\\x20\\x09-\\x0D]+'), w -> w <> '')"
 
 
-def _fingerprint(windows: DataFrame, size: int) -> DataFrame:
-    """Adds ``mark``: each bit is that of most of the ``size`` hashes in ``window``.
+def _windows(size: int, step: int) -> Column:
+    """The windows of ``size`` values of the array ``hashes`` that begin at every ``step``-th one."""
+    cut = f"named_struct('size', {size}, 'start', i * {step}, 'window', slice(hashes, i * {step} + 1, {size}))"
+    every = f"transform(sequence(0, (size(hashes) - {size}) div {step}), i -> {cut})"
+    return F.expr(f"if(size(hashes) < {size}, array(), {every})")
+
+
+def _fingerprint(windows: DataFrame, sizes: list[int]) -> DataFrame:
+    """Replaces ``window`` by ``mark``: each bit is that of most of the window's hashes.
 
     The ones in each bit's column are counted for all 64 bits at once: ``c0``
     holds the counts' lowest binary digits, ``c1`` the next, and so on.
     """
-    digits = size.bit_length()
-    df = windows.select("*", *(F.lit(0).cast("long").alias(f"c{k}") for k in range(digits)))
-    others = windows.columns
-    for i in range(size):
-        carry: Column = F.get("window", F.lit(i))
+    others = [c for c in windows.columns if c != "window"]
+    digits = [f"c{k}" for k in range(max(sizes).bit_length())]
+    df = windows.select("*", *(F.lit(0).cast("long").alias(c) for c in digits))
+    for i in range(max(sizes)):
+        carry: Column = F.coalesce(F.get("window", F.lit(i)), F.lit(0))
         new = []
-        for k in range(digits):
-            new.append(F.col(f"c{k}").bitwiseXOR(carry).alias(f"c{k}"))
-            carry = F.col(f"c{k}").bitwiseAND(carry)
-        df = df.select(*others, *new)
-    # More than half: the top digit is set only for all ones; else the half digit with any lower one.
-    if size == 1:
-        mark = F.col("c0")
-    else:
-        lower = F.lit(0).cast("long")
-        for k in range(digits - 2):
-            lower = lower.bitwiseOR(F.col(f"c{k}"))
-        mark = F.col(f"c{digits - 1}").bitwiseOR(F.col(f"c{digits - 2}").bitwiseAND(lower))
-    return df.select(*[c for c in others if c != "window"], mark.alias("mark"))
-
-
-def _blocks() -> Column:
-    """The four blocks of a fingerprint, each with its place."""
-    return F.explode(F.array(*(F.shiftrightunsigned("mark", 16 * b).bitwiseAND(F.lit(65535)) + 65536 * b for b in range(4))))
+        for c in digits:
+            new.append(F.col(c).bitwiseXOR(carry).alias(c))
+            carry = F.col(c).bitwiseAND(carry)
+        df = df.select(*others, "window", *new)
+    mark = F.lit(None).cast("long")
+    for size in sizes:  # more than half: the top digit, or the next one with any lower one
+        top = size.bit_length() - 1
+        most, lower = F.col(digits[top]), F.lit(0).cast("long")
+        for c in digits[: max(top - 1, 0)]:
+            lower = lower.bitwiseOR(F.col(c))
+        if top:
+            most = most.bitwiseOR(F.col(digits[top - 1]).bitwiseAND(lower))
+        mark = F.when(F.col("size") == size, most).otherwise(mark)
+    return df.select(*others, mark.alias("mark"))
+
+
+def _blocks() -> list[Column]:
+    """The four blocks of a fingerprint, each with its place, as numbers below ``BLOCKS``."""
+    return [F.shiftrightunsigned("mark", 16 * b).bitwiseAND(F.lit(65535)) + 65536 * b for b in range(4)]
+
+
+def _known_blocks(marked: DataFrame) -> Column:
+    """A bitmap of the blocks of all items, as an array of 64-bit numbers: 32 KB, however many items there are."""
+    words = np.zeros(BLOCKS, np.uint8)
+    words[[r[0] for r in marked.select("block").distinct().collect()]] = 1
+    numbers = np.packbits(words, bitorder="little").view(np.int64)
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
 
 
 def _similarity() -> Column:
@@ -81,28 +102,38 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
     items = benchmark.where("item_id is not null").select("item_id", F.expr(WORDS).alias("item")).where("size(item) > 0")
     fits = "case {} end".format(" ".join(f"when size(item) >= {least} then {size}" for least, size in SIZES.items()))
     items = items.withColumn("size", F.expr(fits)).distinct()
-    texts = documents.where("doc_id is not null").select("doc_id", F.expr(WORDS).alias("words"))
-    hashed = texts.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    found = None
-    for size in sorted(r["size"] for r in items.select("size").distinct().collect()):
-        own = items.where(F.col("size") == size).select("item_id", F.transform("item", lambda w: F.xxhash64(w)).alias("hashes"))
-        own = own.select("item_id", F.posexplode(F.expr(f"transform(sequence(1, size(hashes) - {size - 1}), i -> slice(hashes, i, {size}))")).alias("offset", "window"))
-        own = _fingerprint(own, size).select("item_id", "offset", F.col("mark").alias("item_mark"), _blocks().alias("block"))
-        if own.count() <= BROADCAST_ROWS:
-            own = F.broadcast(own)
-        cut = f"if(size(hashes) < {size}, array(), transform(sequence(0, size(hashes) div {size} - 1), i -> slice(hashes, i * {size} + 1, {size})))"
-        windows = hashed.select("doc_id", F.posexplode(F.expr(cut)).alias("place", "window"))
-        near = (
-            _fingerprint(windows, size)
-            .select("doc_id", "place", "mark", _blocks().alias("block"))
-            .join(own, "block")
-            .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
-            .select("doc_id", "item_id", (F.col("place") * size - F.col("offset")).alias("start"))
-        )
-        found = near if found is None else found.unionByName(near)
-    if found is None:
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    if not sizes:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, start int, similarity double")
-    places = found.distinct().join(items.select("item_id", "item"), "item_id").join(texts, "doc_id")
+    own = items.select("item_id", "size", F.transform("item", lambda w: F.xxhash64(w)).alias("hashes"))
+    own = [own.where(F.col("size") == n).select("item_id", F.inline(_windows(n, step=1))) for n in sizes]
+    own = _fingerprint(reduce(DataFrame.unionByName, own), sizes).select(
+        "item_id", F.col("size").alias("item_size"), F.col("start").alias("offset"), F.col("mark").alias("item_mark"),
+        F.explode(F.array(*_blocks())).alias("block"),
+    )
+    stages = Stages(documents.sparkSession, "contaminated")
+    own = stages.write(own)
+    known = _known_blocks(own)
+    if own.count() <= BROADCAST_ROWS:
+        own = F.broadcast(own)
+
+    def shared(block: Column) -> Column:
+        return F.call_function("getbit", F.get(known, F.shiftright(block, 6)), block.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    hashed = texts.select("doc_id", F.expr(f"transform({WORDS}, w -> xxhash64(w))").alias("hashes"))
+    marked = _fingerprint(hashed.select("doc_id", F.inline(F.concat(*(_windows(n, step=n) for n in sizes)))), sizes)
+    # Most windows share no block with any item; they are dropped before the others get a row for each block.
+    near = (
+        marked.where(reduce(Column.__or__, map(shared, _blocks())))
+        .select("doc_id", "size", "start", "mark", F.explode(F.array(*_blocks())).alias("block"))
+        .join(own, "block")
+        .where((F.col("size") == F.col("item_size")) & (F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS))
+        .select("doc_id", "item_id", (F.col("start") - F.col("offset")).alias("start"))
+    )
+    # Once written, the places are known to be few, so that only their texts are looked up.
+    places = stages.write(near.distinct()).join(items.select("item_id", "item"), "item_id").join(texts, "doc_id")
+    places = places.withColumn("words", F.expr(WORDS))
     part = F.expr("slice(words, greatest(start, 0) + 1, size(item) + least(start, 0))")
     return (
         places.where("size(item) + least(start, 0) > 0")
