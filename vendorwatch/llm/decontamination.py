@@ -64,7 +64,8 @@ def _fingerprint(windows: DataFrame, sizes: list[int]) -> DataFrame:
         if top:
             most = most.bitwiseOR(F.col(digits[top - 1]).bitwiseAND(lower))
         mark = F.when(F.col("size") == size, most).otherwise(mark)
-    return df.select(*others, mark.alias("mark"))
+    # Exploding one value keeps later filters from being moved in front, where all these steps would be written out in full.
+    return df.select(*others, F.explode(F.array(mark)).alias("mark"))
 
 
 def _blocks() -> list[Column]:

@@ -40,6 +40,8 @@ WEIGHT = 8.0  # how many observations the single-word estimate counts for
 END = np.uint64(0x0123456789ABCDEF)  # stands for the end of a text, and for what precedes its first word
 NO_ID = -(1 << 63)  # stands for a null document number while packed
 PACKED = ("word", "before", "doc", "n", "row", "ids", "held")
+SUMS = ("n_tokens", "n_known", "base_score", "score")
+SUMMED = "part long, row binary, ids binary, held binary, sums binary"
 
 
 @dataclass
@@ -141,22 +143,25 @@ def _deal_out(documents: DataFrame, shards: int, hot: np.ndarray, parts: np.ndar
                 arrays = (word[part], before[part], own.astype(np.uint32), n[part].astype(np.uint32),
                           row + docs.astype(np.int64), ids[docs], held[docs])
                 cells = [pa.array([a.tobytes()], pa.binary()) for a in arrays]
-                yield pa.RecordBatch.from_arrays([pa.array([shard[part[0]]], pa.int32()), *cells], names=["shard", *PACKED])
+                at = [pa.array([shard[part[0]]], pa.int32()), pa.array([row], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*at, *cells], names=["shard", "part", *PACKED])
             row += batch.num_rows
 
-    return documents.mapInArrow(run, f"shard int, {', '.join(f'{c} binary' for c in PACKED)}")
+    return documents.mapInArrow(run, f"shard int, part long, {', '.join(f'{c} binary' for c in PACKED)}")
 
 
 def _score_shard(table: pa.Table, hot: np.ndarray, totals: np.ndarray, everything: float) -> pa.Table:
-    """Build the shard's trie from its training pairs and sum up each document's share of the scores."""
+    """Build the shard's trie from its training pairs and sum up each document's share of the scores.
+
+    The sums leave as they came, packed by the part of the corpus that their documents are from.
+    """
 
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
     docs = [len(x) // 8 for x in table.column("row").to_pylist()]
     pairs = [len(x) // 4 for x in table.column("doc").to_pylist()]
-    out = {"row": column("row", np.int64), "doc_id": column("ids", np.int64), "held_out": column("held", np.bool_)}
-    held = out["held_out"]
+    held, parts = column("held", np.bool_), table.select(["part", "row", "ids", "held"])
 
     # Every pair's values are brought into order one after another, so that few of them exist twice.
     word, before = column("word", np.uint64), column("before", np.uint32)
@@ -184,15 +189,28 @@ def _score_shard(table: pa.Table, hot: np.ndarray, totals: np.ndarray, everythin
     trie = Trie.build(np.bincount(place[kept], minlength=len(starts)), before[kept], np.log10(together + single[place[kept]]))
     del train, first, together, kept
 
-    sums = {name: np.zeros(len(held)) for name in ("n_tokens", "n_known", "base_score", "score")}
+    sums = np.zeros((len(SUMS), len(held)))
     for lo in range(0, len(n), LOOKED_UP):
         part = slice(lo, lo + LOOKED_UP)
         at, times, own = place[part], n[part].astype(np.float64), doc[part]
         found = trie.find(at, before[part])
         value = np.where(np.isnan(found), np.log10(single[at]), found) - np.log10(seen[at] + WEIGHT)
-        for name, each in (("n_tokens", 1), ("n_known", seen[at] > 0), ("base_score", np.log10(seen[at] + 1)), ("score", value)):
-            sums[name] += np.bincount(own, times * each, len(held))
-    return pa.table(out | sums)
+        for k, each in enumerate((1, seen[at] > 0, np.log10(seen[at] + 1), value)):
+            sums[k] += np.bincount(own, times * each, len(held))
+    packed = [own.tobytes() for own in np.split(sums, np.cumsum(docs)[:-1], axis=1)]
+    return parts.append_column("sums", pa.array(packed, pa.binary()))
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row for each document of a part of the corpus, from what all shards say about it."""
+    row, ids, held = (
+        np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        for name, kind in (("row", np.int64), ("ids", np.int64), ("held", np.bool_))
+    )
+    sums = np.concatenate([np.frombuffer(x, np.float64).reshape(len(SUMS), -1) for x in table.column("sums").to_pylist()], axis=1)
+    _, first, doc = np.unique(row, return_index=True, return_inverse=True)
+    whole = {name: np.bincount(doc, own) for name, own in zip(SUMS, sums, strict=True)}
+    return pa.table({"doc_id": ids[first], "held_out": held[first]} | whole)
 
 
 def score_texts(documents: DataFrame, shard_tokens: int = SHARD) -> DataFrame:
@@ -216,12 +234,9 @@ def score_texts(documents: DataFrame, shard_tokens: int = SHARD) -> DataFrame:
     totals = np.array([r["n"] for r in frequent], np.int64)[order]
 
     dealt = _deal_out(documents, 1 + total // shard_tokens, hot, (1 + 8 * totals // shard_tokens).astype(np.uint32))
-    parts = dealt.groupBy("shard").applyInArrow(
-        lambda table: _score_shard(table, hot, totals, everything),
-        "row long, doc_id long, held_out boolean, n_tokens double, n_known double, base_score double, score double",
-    )
-    whole = parts.groupBy("row", "doc_id", "held_out").agg(
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
+    parts = dealt.groupBy("shard").applyInArrow(lambda table: _score_shard(table, hot, totals, everything), SUMMED)
+    whole = parts.groupBy("part").applyInArrow(
+        _add_up, f"doc_id long, held_out boolean, {', '.join(f'{name} double' for name in SUMS)}"
     )
     return whole.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "held_out", F.col("n_tokens").cast("long"),
