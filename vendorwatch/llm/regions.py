@@ -91,3 +91,33 @@ def link_within_regions(
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(links, stages)
+
+
+def link_to_centres(
+    members: DataFrame, measure: Callable[[DataFrame], DataFrame], within: float, stages: Stages, rounds: int = 3
+) -> DataFrame:
+    """(node, component) of nodes that are near others in their regions (region, node), in a fixed number of comparisons a member.
+
+    In each round, a region draws one member of its largest group, and those
+    outside the group are compared with it. A node lies in several regions,
+    each with draws of its own, so nearly all links that matter are found; no
+    member is ever compared with all others.
+    """
+    links = None
+    groups = members.select("node", F.col("node").alias("component")).where("false")
+    for step in range(rounds):
+        grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        drawn = F.min(F.struct(F.xxhash64("node", F.lit(step)), "node"))["node"]
+        sizes = grouped.groupBy("region", "component").agg(F.count("*").alias("n"), drawn.alias("pivot"))
+        main = sizes.groupBy("region").agg(
+            F.max(F.struct("n", F.xxhash64("component"), "component", "pivot")).alias("main"), F.count("*").alias("groups")
+        )
+        main = stages.write(main.where("groups > 1").select("region", "main.component", "main.pivot").withColumnRenamed("component", "own"))
+        pairs = grouped.join(main, "region").where("component <> own").select("node", "pivot").distinct()
+        found = measure(stages.write(pairs)).where(F.col("apart") <= within + ROUNDING)
+        found = stages.write(found.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links, stages)
+    return groups
