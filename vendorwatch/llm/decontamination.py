@@ -133,12 +133,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
         .select("doc_id", "item_id", (F.col("start") - F.col("offset")).alias("start"))
     )
     # Once written, the places are known to be few, so that only their texts are looked up.
-    places = stages.write(near.distinct()).join(items.select("item_id", "item"), "item_id").join(texts, "doc_id")
-    places = places.withColumn("words", F.expr(WORDS))
-    part = F.expr("slice(words, greatest(start, 0) + 1, size(item) + least(start, 0))")
+    places = texts.join(stages.write(near.distinct()), "doc_id").join(items.select("item_id", "item"), "item_id")
+    part = F.slice(F.expr(WORDS), F.greatest("start", F.lit(0)) + 1, F.size("item") + F.least("start", F.lit(0)))
     return (
         places.where("size(item) + least(start, 0) > 0")
-        .select("doc_id", "item_id", "start", "item", part.alias("part"))
+        .select("doc_id", "item_id", "start", "item", F.explode(F.array(part)).alias("part"))  # as above, worked out once
+        # Each word that the part lacks breaks a sequence of its own, but for four at the end.
+        .where(F.size(F.array_except("item", "part")) <= (1 - least) * (F.size("item") - 4) + 4)
         .withColumn("similarity", _similarity())
         .where(F.col("similarity") >= least)
         .groupBy("doc_id", "item_id")
