@@ -8,7 +8,9 @@ A conversation longer than the budget is cut between turns. Prefix sums of the
 turns' estimated tokens decide where. Every window repeats the system turn and
 the last turns before it, as far as the history limit allows. Only assistant
 texts that a window is first to hold are targets of the loss; repeated ones are
-masked. A single turn longer than the budget keeps a window of its own.
+masked. The budget covers all of a window, the system turn included. A turn
+that takes more than a half of what is left for new turns has a window of its
+own, and only there may a turn exceed the budget.
 """
 
 from __future__ import annotations
@@ -47,33 +49,42 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     # Sums within chunks of turns, and over whole chunks, so that a very long conversation is spread over tasks.
     within = Window.partitionBy("conv_id", "chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = said.groupBy("conv_id", "chunk").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
+    opening = F.min_by(F.struct("role", "tokens"), F.struct("turn", "role", "text"))
+    chunks = said.groupBy("conv_id", "chunk").agg(
+        F.sum("tokens").alias("tokens"), F.count("*").alias("n"), opening.alias("opening")
+    )
     chunks = chunks.select(
         F.col("conv_id").alias("_conv"), F.col("chunk").alias("_chunk"),
         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+        F.first("opening").over(Window.partitionBy("conv_id").orderBy("chunk")).alias("opening"),
     )
-    share = (budget - history) // 2
+    # The tokens of a system turn are set aside for all windows.
+    reserved = F.when(F.col("opening.role") == "system", F.col("opening.tokens")).otherwise(0)
+    system = (F.col("place") == 1) & F.col("role").eqNullSafe("system")
     placed = (
         said.withColumn("end", F.sum("tokens").over(within))
         .withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "chunk").orderBy(*order)))
         .join(chunks, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("chunk") == F.col("_chunk")))
         .select(
             "conv_id", "role", "head", "body", "tokens", (F.col("place") + F.col("n_before")).alias("place"),
-            (F.col("end") + F.col("before")).alias("end"),
+            (F.col("end") + F.col("before") - reserved).alias("end"), F.greatest(budget - reserved, F.lit(4)).alias("room"),
         )
-        .withColumn("cut", F.floor((F.col("end") - 1) / share))
+        .withColumn("tokens", F.when(system, 0).otherwise(F.col("tokens")))
+        .withColumn("again", F.least(F.lit(history), F.floor(F.col("room") / 4)))
+        .withColumn("share", F.floor((F.col("room") - F.col("again")) / 2))
+        # A turn longer than a share is the first to end in its part of the sums, so it comes before the others there.
+        .withColumn("cut", 2 * F.floor(F.greatest(F.col("end") - 1, F.lit(0)) / F.col("share")) + (F.col("tokens") <= F.col("share")).cast("int"))
     )
     by_conversation = Window.partitionBy("conv_id").orderBy("cut")
-    cuts = placed.groupBy("conv_id", "cut").agg(F.max("end").alias("upto"))
+    cuts = placed.groupBy("conv_id", "cut").agg(F.max("end").alias("upto"), F.sum("tokens").alias("new"))
     cuts = cuts.select(
         F.col("conv_id").alias("_conv"), F.col("cut").alias("_cut"), "upto",
         (F.row_number().over(by_conversation) - 1).alias("window"),
-        F.lead("cut").over(by_conversation).isNotNull().alias("more"),
+        F.lead("new").over(by_conversation).alias("next"),
     )
     own = placed.join(cuts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("cut") == F.col("_cut"))).drop("_conv", "_cut", "cut")
-    system = (F.col("place") == 1) & F.col("role").eqNullSafe("system")
-    fits = F.col("more") & (F.col("upto") - F.col("end") + F.col("tokens") <= history)
+    fits = (F.col("upto") - F.col("end") + F.col("tokens") <= F.col("again")) & (F.col("next") + F.col("again") <= F.col("room"))
     repeated = own.where(fits & ~system).withColumn("window", F.col("window") + 1)
     heads = own.where(system).drop("window")
     later = cuts.where("window > 0").select("_conv", "window")

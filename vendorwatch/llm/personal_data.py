@@ -36,7 +36,10 @@ FORMS = (
     r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|"
     r"^[2-9][0-9]{2}[2-9][0-9]{6}$|^\(?0[1-9](?:[()\x20./-]{0,2}[0-9]){6,10}$"
 )
-SPELLED = r"(?i)\b[a-z0-9._-]{2,40}\x20?[(\[\x20]at[)\]\x20]\x20?[a-z0-9-]{2,40}\x20?[(\[\x20]dot[)\]\x20]\x20?[a-z]{2,10}\b"
+SPELLED = (
+    r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,}+\x20?[(\[\x20]at[)\]\x20]\x20?"
+    r"[a-z0-9-]{2,}+\x20?[(\[\x20]dot[)\]\x20]\x20?[a-z]{2,}+\b"
+)
 ANNOUNCES = (
     r"(?i)\b(tel|phone|mobile|call|fax|card|account|iban|ssn|passport|contact|mail|write|born|"
     r"tel[eé]fono|t[eé]l[eé]phone|telefon|handy|konto|cuenta|compte)\b"
@@ -71,10 +74,10 @@ def _base(text: str) -> Column:
 
 
 def _numbers(text: str) -> Column:
-    """Numbers of 7 to 30 digits in groups of any length, and shorter ones in several groups."""
+    """Numbers of 7 digits or more in groups of any length, and shorter ones in several groups."""
     return F.filter(
         matches(text, NUMBER, 4),
-        lambda s: F.length(_digits(s["found"])).between(7, 30)
+        lambda s: (F.length(_digits(s["found"])) >= 7)
         | (F.length(_digits(s["found"])).between(4, 6) & s["found"].rlike(GROUPS)),
     )
 
