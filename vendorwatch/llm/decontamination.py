@@ -27,7 +27,7 @@ from vendorwatch.llm.staging import Stages
 SIZES = {16: 8, 7: 4, 3: 2, 1: 1}  # words of an item from which windows have so many words
 RADIUS = 3
 BLOCKS = 4 << 16  # four places of 16 bits
-BROADCAST_ROWS = 500_000  # block keys of all items (some 40 MB) up to which they are sent to every task
+BROADCAST_ROWS = 500_000  # rows of a few numbers (some 40 MB at most) up to which a table is sent to every task
 
 WORDS = r"filter(split(lower(coalesce(text, '')), '[\\x20\\x09-\\x0D]+'), w -> w <> '')"
 
@@ -132,8 +132,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.8)
         .where((F.col("size") == F.col("item_size")) & (F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS))
         .select("doc_id", "item_id", (F.col("start") - F.col("offset")).alias("start"))
     )
-    # Once written, the places are known to be few, so that only their texts are looked up.
-    places = texts.join(stages.write(near.distinct()), "doc_id").join(items.select("item_id", "item"), "item_id")
+    places = stages.write(near.distinct())
+    if places.count() <= BROADCAST_ROWS:  # then no text has to be shuffled
+        places = F.broadcast(places)
+    places = texts.join(places, "doc_id").join(items.select("item_id", "item"), "item_id")
     part = F.slice(F.expr(WORDS), F.greatest("start", F.lit(0)) + 1, F.size("item") + F.least("start", F.lit(0)))
     return (
         places.where("size(item) + least(start, 0) > 0")
