@@ -1,10 +1,15 @@
 """SentencePiece encoding by a streaming Viterbi search, and exact decoding.
 
-The search finds the likeliest sequence of pieces for a text. It keeps only a
-window of positions: a new position can be reached from at most the longest
-piece's length back, so once all paths that reach these last positions run
-through one common boundary, everything before it is final and its ids are
-committed. Memory therefore stays bounded for a word of any length.
+The search keeps one backpointer for each position: the last piece of the best
+encoding up to there. For a model of probabilities that is the likeliest one. A
+model of merges leaves no choice: a piece can only follow another one if the
+merges, applied to both together, keep them apart, and exactly one path to each
+position satisfies this. The ids are those of the model's own encoder.
+
+Only a window of positions is kept: a new position can be reached from at most
+the longest piece's length back, so once all paths that reach these last
+positions run through one common boundary, everything before it is final and its
+ids are committed. Memory therefore stays bounded for a word of any length.
 
 No piece holds a word's end and the next word's beginning, so all paths meet
 between words, and the ids of a word that was seen before are reused.
@@ -12,12 +17,12 @@ between words, and the ids of a word that was seen before are reused.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +35,17 @@ from vendorwatch.llm.text_hashes import slices, text_bytes
 SPACE = "▁"  # how pieces write a space
 _SWAP = str.maketrans({" ": SPACE, SPACE: " "})  # a literal mark becomes a character that no piece has
 WORDS_KEPT = 600_000  # words whose ids a task remembers
+PAIRS_KEPT = 1_000_000  # pairs of pieces of which a task remembers whether merges keep them apart
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A piece vocabulary: ids and log probabilities of ordinary pieces, and the id of each single byte."""
+    """A piece vocabulary: ids and scores of ordinary pieces, and the id of each single byte."""
 
     scores: dict[str, tuple[int, float]]
     bytes_from: int
     texts: tuple[bytes, ...]  # what each id stands for
+    merges: bool  # scores order the merges of neighbouring pieces; otherwise they are log probabilities
 
     @property
     def longest(self) -> int:
@@ -46,25 +53,16 @@ class Pieces:
 
 
 def load_pieces(model_file: str) -> Pieces:
-    """Read a SentencePiece model with byte fallback.
-
-    A model of merges has ranks instead of probabilities; a piece then gets
-    the probability that Zipf's law gives to its rank.
-    """
+    """Read a SentencePiece model with byte fallback. Scores that are all whole numbers are the ranks of merges."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     normal = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    by_rank = all(float(model.get_score(i)).is_integer() for i in normal)
-    total = math.log(math.log(len(normal)) + 0.58)
-    scores = {
-        model.id_to_piece(i): (i, -math.log(rank) - total if by_rank else model.get_score(i))
-        for rank, i in enumerate(normal, 1)
-    }
+    scores = {model.id_to_piece(i): (i, model.get_score(i)) for i in normal}
     first = next(i for i in ids if model.is_byte(i))
     texts = [bytes([i - first]) if model.is_byte(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-    return Pieces(scores, first, tuple(texts))
+    return Pieces(scores, first, tuple(texts), all(float(s).is_integer() for _, s in scores.values()))
 
 
 class Encoder:
@@ -73,62 +71,95 @@ class Encoder:
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.longest = pieces.longest
-        self.prefixes = {p[:k] for p in pieces.scores for k in range(1, len(p) + 1)}
+        self.nodes = {p[:k]: -1 for p in pieces.scores for k in range(1, len(p))}  # -1: only the beginning of a piece
+        self.nodes |= {p: i for p, (i, _) in pieces.scores.items()}
         self.unknown = min(s for _, s in pieces.scores.values()) - 10
         crossing = any(SPACE in p.lstrip(SPACE) for p in pieces.scores)
         self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, bytes] = {}
+        self.follows = {-1: True}
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces that merges leave of a short ``text``: the best pair first, the leftmost of equal ones."""
+        scores, parts = self.pieces.scores, list(text)
+        while True:
+            pairs = [(scores[a + b][1], -k) for k, (a, b) in enumerate(pairwise(parts)) if a + b in scores]
+            if not pairs:
+                return parts
+            k = -max(pairs)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+    def _may_follow(self, left: int, piece: int) -> bool:
+        """Whether merges keep two pieces apart. Characters without a piece (-1) are never merged, nor is a word's start."""
+        key = left << 32 | piece
+        if (answer := self.follows.get(key)) is None:
+            if len(self.follows) >= PAIRS_KEPT:
+                self.follows = {-1: True}
+            parts = [self.pieces.texts[x].decode().replace(" ", SPACE) for x in (left, piece) if x >= 0]
+            answer = self.follows[key] = self.merged("".join(parts)) == parts
+        return answer
 
     def search(self, text: str) -> Iterator[int]:
-        """Ids of the likeliest pieces of ``text``, given out as soon as they are final."""
-        scores, prefixes, n = self.pieces.scores, self.prefixes, len(text)
+        """Ids of the best pieces of ``text``, given out as soon as they are final."""
+        scores, nodes, merges, n = self.pieces.scores, self.nodes, self.pieces.merges, len(text)
         best: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}  # position: score, previous position, id
         final = 0
         for i in range(n):
-            score = best[i][0]
-            if text[i] not in scores:
-                best[i + 1] = max(best.get(i + 1, (-math.inf, 0, 0)), (score + self.unknown, i, -1))
+            score, _, left = best[i]
             for j in range(i + 1, min(n, i + self.longest) + 1):
                 part = text[i:j]
-                if part not in prefixes:
+                piece = nodes.get(part, -1 if j == i + 1 else None)
+                if piece is None:
                     break
-                if (found := scores.get(part)) and score + found[1] > best.get(j, (-math.inf,))[0]:
-                    best[j] = (score + found[1], i, found[0])
+                if piece < 0 and j > i + 1:
+                    continue
+                total = score + (scores[part][1] if piece >= 0 else self.unknown)
+                if (j not in best and self._may_follow(left, piece)) if merges else (j not in best or total > best[j][0]):
+                    best[j] = (total, i, piece)
             if i + 1 - final >= 4 * self.longest:
                 # Where do the paths to all positions that a later piece can start from meet?
                 ends = {k for k in best if k > i}
                 while len(ends) > 1:
                     ends = (ends - {max(ends)}) | {best[max(ends)][1]}
                 if (meet := ends.pop()) > final:
-                    yield from self._path(best, text, final, meet)
+                    yield from self._path({k: best[k][1:] for k in best}, text, final, meet)
                     base = best[meet][0]
                     best = {k: (s - base, p, x) for k, (s, p, x) in best.items() if k >= meet}
                     final = meet
-        yield from self._path(best, text, final, n)
+        yield from self._path({k: best[k][1:] for k in best}, text, final, n)
 
     def _short(self, word: str) -> list[int]:
-        """What ``search`` finds, for a word that fits its window."""
-        scores, prefixes, n = self.pieces.scores, self.prefixes, len(word)
-        score, back, piece = [-math.inf] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
-        score[0] = 0.0
-        for i in range(n):
-            here = score[i]
-            if word[i] not in scores and here + self.unknown > score[i + 1]:
-                score[i + 1], back[i + 1], piece[i + 1] = here + self.unknown, i, -1
-            for j in range(i + 1, n + 1):
-                part = word[i:j]
-                if part not in prefixes:
+        """What ``search`` finds, for a word that fits its window and a model of merges.
+
+        Only one path leads to the word's end, so long pieces are tried first and the rest is left out.
+        """
+        nodes, follows, n = self.nodes, self.follows, len(word)
+        best, tries, i, left = {}, [], 0, -1
+        while i < n:
+            tries.append((i, i + 1, left, nodes.get(word[i], -1)))
+            for j in range(i + 2, n + 1):
+                piece = nodes.get(word[i:j])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    tries.append((i, j, left, piece))
+            while True:
+                i, j, left, piece = tries.pop()
+                if j not in best and (follows.get(left << 32 | piece) or self._may_follow(left, piece)):
                     break
-                if (found := scores.get(part)) and here + found[1] > score[j]:
-                    score[j], back[j], piece[j] = here + found[1], i, found[0]
-        return self._path({k: (0.0, back[k], piece[k]) for k in range(1, n + 1)}, word, 0, n)
+            best[j] = (i, piece)
+            i, left = j, piece
+        return self._path(best, word, 0, n)
 
-    def _path(self, best: dict[int, tuple[float, int, int]], text: str, lo: int, hi: int) -> list[int]:
+    def _path(self, best: dict[int, tuple[int, int]], text: str, lo: int, hi: int) -> list[int]:
         ids: list[int] = []
         while hi > lo:
-            _, back, piece = best[hi]
-            own = text[back:hi].translate(_SWAP).encode("utf-8", "surrogatepass")
-            ids += [piece] if piece >= 0 else [self.pieces.bytes_from + b for b in reversed(own)]
+            back, piece = best[hi]
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                own = text[back:hi].translate(_SWAP).encode("utf-8", "surrogatepass")
+                ids += [self.pieces.bytes_from + b for b in reversed(own)]
             hi = back
         return ids[::-1]
 
@@ -136,11 +167,11 @@ class Encoder:
         """The ids of ``text`` as 32-bit integers. A space is put before the text; an empty text has no ids."""
         if not text:
             return b""
-        known, out = self.known, []
+        known, out, short, limit = self.known, [], self.pieces.merges, 4 * self.longest
         for word in self.words.findall((" " + text).translate(_SWAP)):
             ids = known.get(word)
             if ids is None:
-                ids = array("i", self._short(word) if len(word) <= 4 * self.longest else self.search(word)).tobytes()
+                ids = array("i", self._short(word) if short and len(word) <= limit else self.search(word)).tobytes()
                 if len(word) <= 64:
                     if len(known) >= WORDS_KEPT:
                         known.clear()
