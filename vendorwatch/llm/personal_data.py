@@ -76,7 +76,7 @@ def _base(text: str) -> Column:
 def _numbers(text: str) -> Column:
     """Numbers of 7 digits or more in groups of any length, and shorter ones in several groups."""
     return F.filter(
-        matches(text, NUMBER, 4),
+        matches(text, NUMBER, 4, BEFORE),
         lambda s: (F.length(_digits(s["found"])) >= 7)
         | (F.length(_digits(s["found"])).between(4, 6) & s["found"].rlike(GROUPS)),
     )
@@ -140,18 +140,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     stages = Stages(documents.sparkSession, "find_personal_data")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = texts.select(
-        "doc_id", "text", _base("text").alias("base"),
-        F.concat(_numbers("text"), matches("text", SPELLED, 5)).alias("others"),
+        "doc_id", _base("text").alias("base"),
+        F.concat(_numbers("text"), matches("text", SPELLED, 5, BEFORE)).alias("others"),
     )
 
     def judged(s: Column) -> Column:
-        lo = F.greatest(s["start"] - BEFORE, F.lit(0))
         shape = F.regexp_replace(F.regexp_replace(s["found"], "[0-9]", "9"), "[A-Za-z]+", "a")
-        code = _votes(s, F.substring("text", lo + 1, s["start"] - lo)) * 256 + F.pmod(F.xxhash64(shape), F.lit(256))
-        return F.struct(code.cast("int").alias("code"), s.alias("span"))
+        code = _votes(s, s["before"]) * 256 + F.pmod(F.xxhash64(shape), F.lit(256))
+        span = F.struct(*(s[field].alias(field) for field in ("start", "kind", "end", "found")))
+        return F.struct(code.cast("int").alias("code"), span.alias("span"))
 
     found = stages.write(
-        spans.select("doc_id", "text", "base", apart_from("others", "base").alias("others")).select(
+        spans.select("doc_id", "base", apart_from("others", "base", 4).alias("others")).select(
             "doc_id", "base", F.transform("others", judged).alias("others")
         )
     )

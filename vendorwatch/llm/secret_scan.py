@@ -101,7 +101,7 @@ def find_secrets(documents: DataFrame, false_share: float = 0.05) -> DataFrame:
     found = stages.write(
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .select("doc_id", known.alias("base"), matches("text", CANDIDATE, 3).alias("runs"))
-        .select("doc_id", "base", apart_from("runs", "base").alias("runs"))
+        .select("doc_id", "base", apart_from("runs", "base", 3).alias("runs"))
         .select("doc_id", "base", F.expr(flagged).alias("runs"))
     )
     counts = (
