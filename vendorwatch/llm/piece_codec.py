@@ -76,7 +76,7 @@ class Encoder:
         self.unknown = min(s for _, s in pieces.scores.values()) - 10
         crossing = any(SPACE in p.lstrip(SPACE) for p in pieces.scores)
         self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, bytes] = {}
+        self.known = Words(self)
         self.follows = {-1: True}
 
     def merged(self, text: str) -> list[str]:
@@ -167,17 +167,26 @@ class Encoder:
         """The ids of ``text`` as 32-bit integers. A space is put before the text; an empty text has no ids."""
         if not text:
             return b""
-        known, out, short, limit = self.known, [], self.pieces.merges, 4 * self.longest
-        for word in self.words.findall((" " + text).translate(_SWAP)):
-            ids = known.get(word)
-            if ids is None:
-                ids = array("i", self._short(word) if short and len(word) <= limit else self.search(word)).tobytes()
-                if len(word) <= 64:
-                    if len(known) >= WORDS_KEPT:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        text = " " + text
+        text = text.translate(_SWAP) if SPACE in text else text.replace(" ", SPACE)
+        return b"".join(map(self.known.__getitem__, self.words.findall(text)))
+
+
+class Words(dict[str, bytes]):
+    """The ids of each word. A new word is encoded when it is asked for."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+        self.window = 4 * encoder.longest if encoder.pieces.merges else 0
+
+    def __missing__(self, word: str) -> bytes:
+        short = len(word) <= self.window
+        ids = array("i", self.encoder._short(word) if short else self.encoder.search(word)).tobytes()
+        if len(word) <= 64:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class Decoder:
