@@ -122,3 +122,17 @@ def test_chunked_operators_equal_plain_windows_over_many_chunks(spark, scratch_d
 def test_every_dated_inspection_is_an_example(spark):
     deduped = jobs.dedup_inspections(spark, tables("sf0.1"))
     assert K.item_history_features(deduped).count() == deduped.where("inspection_date is not null").count()
+
+
+def test_features_do_not_depend_on_how_an_item_is_cut(spark, monkeypatch):
+    # Made-up inspections of two items; parts of six rows have borders within both.
+    day = dt.date(2024, 1, 1)
+    rows = [(i, f"item{i % 2}", "v", "f", day + dt.timedelta(days=i * i % 97), "R" if i % 3 else "A") for i in range(60)]
+    deduped = spark.createDataFrame(
+        rows, "src_seq long, item_key string, vendor string, product_family_key string, inspection_date date, results string"
+    )
+    whole = sorted(K.item_history_features(deduped).collect())
+    monkeypatch.setattr(K, "PART", 6)
+    cut = K.item_history_features(deduped)
+    assert sorted(cut.collect()) == whole and len(whole) == 60
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # rows meet their item's sums only, not one another

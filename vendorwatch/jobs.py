@@ -647,7 +647,7 @@ def reject_risk_scores(
     rejected, highest risk first; the model's held-out AUC is in the column
     ``held_out_auc``."""
     scratch = work_dir(spark, "reject_risk_scores", run_key(tables_dir, s, r))
-    deduped = stage(_deduped(spark, tables_dir, s), os.path.join(scratch, "deduped"))
+    deduped = stage(_deduped(spark, tables_dir, s).select(*K.RISK_COLUMNS), os.path.join(scratch, "deduped"))
     scores, auc = K.reject_risk_scores(deduped, s.as_of, scratch, r)
     return scores.withColumn("held_out_auc", F.lit(auc)).orderBy(F.col("risk").desc(), "item_key")
 

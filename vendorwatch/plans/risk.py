@@ -29,7 +29,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendorwatch.operators import month_chunk, running_sums_within, top_n
@@ -47,6 +47,9 @@ FEATURES = [
 ]
 
 RECENT = 5  # earlier inspections counted by rejects_last_five
+PART = 10_000  # inspections of one item that are looked through together
+# What examples and scores are made from.
+RISK_COLUMNS = ["src_seq", "item_key", "vendor", "product_family_key", "inspection_date", "results"]
 
 
 @dataclass(frozen=True)
@@ -82,27 +85,25 @@ def item_history_features(deduped: DataFrame, s: RiskSettings = RISK) -> DataFra
     ``prior_reject_rate`` is smoothed towards 0.1 so items with few
     inspections are not judged from one or two of them.
     """
-    dated = deduped.where(F.col("inspection_date").isNotNull()).select(
-        "src_seq", "item_key", "vendor", "product_family_key", "inspection_date", "results"
-    )
+    dated = deduped.where(F.col("inspection_date").isNotNull()).select(*RISK_COLUMNS)
     order = [F.col("inspection_date").asc(), F.col("src_seq").asc()]
     counted = running_sums_within(
         dated, "item_key", order, month_chunk(), {"prior_rejects": _rejected()}, position="position"
     )
-    earlier = counted.select(
-        "item_key",
-        (F.col("position") + 1).alias("position"),
-        F.col("inspection_date").alias("previous_date"),
-        F.col("results").alias("previous_results"),
-    )
-    window_start = counted.select(
-        "item_key",
-        (F.col("position") + RECENT).alias("position"),
-        F.col("prior_rejects").alias("rejects_before_window"),
-    )
+    # An item's rows are cut into parts; each part also gets the last rows of the one before.
+    part = F.floor((F.col("position") - 1) / PART)
+    last = (F.col("position") - 1) % PART >= PART - RECENT
+    parts = counted.withColumn("_part", F.explode(F.when(last, F.array(part, part + 1)).otherwise(F.array(part))))
+    w = Window.partitionBy("item_key", "_part").orderBy("position")
     return (
-        counted.join(earlier, ["item_key", "position"], "left")
-        .join(window_start, ["item_key", "position"], "left")
+        parts.withColumns(
+            {
+                "previous_date": F.lag("inspection_date").over(w),
+                "previous_results": F.lag("results").over(w),
+                "rejects_before_window": F.lag("prior_rejects", RECENT).over(w),
+            }
+        )
+        .where(F.col("_part") == part)
         .select(
             "src_seq",
             "item_key",
