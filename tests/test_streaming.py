@@ -19,6 +19,7 @@ import pytest
 
 from table_rows import rows_of_duckdb, rows_of_spark, tables
 from vendorwatch import jobs
+from vendorwatch.plans import audit as A
 from vendorwatch.plans import sql_statement
 
 
@@ -267,3 +268,10 @@ def test_feed_deliveries_of_one_inspection_are_counted_in_stretches(spark):
     got = current.first()
     changes = sum(a != b for a, b in zip(results, results[1:]))
     assert (got.feed_seq, got.result, got.first_result, got.versions) == (299, results[-1], results[0], 1 + changes)
+
+
+def test_the_first_batch_does_not_look_for_touched_vendors(spark, scratch_dir, monkeypatch):
+    d = tables("sf0.001")
+    monkeypatch.setattr(A, "rows_for_keys", lambda *_: pytest.fail("every vendor is new"))
+    got = jobs.stream_vendor_last_seen(spark, d, out_dir=scratch_dir)
+    assert rows_of_spark(got) == rows_of_spark(jobs.vendor_last_activity(spark, d))

@@ -122,6 +122,9 @@ def vendor_last_seen_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived.write(_timeline_rows(batch, families, s), batch_id)
+        if batch_id == 0:  # nothing came before, so every vendor is new and every group is here
+            publish_version(V.vendor_last_activity(_stored_timeline(arrived.batch(0), s), s), root, batch_id)
+            return
         touched = arrived.batch(batch_id).select(GROUP).distinct()
         keys, scope = A.rows_for_keys(arrived.upto(batch_id), touched, "vendor")
         fresh = V.vendor_last_activity(_stored_timeline(scope, s), s)
