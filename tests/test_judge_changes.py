@@ -39,3 +39,15 @@ def test_judge_changes_equal_full_recompute(spark, folder):
     assert got.columns == expected.columns
     assert rows_of_spark(got) == rows_of_spark(expected)
     assert expected.count() > 0
+
+
+def test_only_columns_that_are_judged_are_kept(spark, monkeypatch):
+    kept = {}
+
+    def stage(df, path):
+        kept[path.rsplit("/", 1)[-1]] = set(df.columns)
+        return df
+
+    monkeypatch.setattr(jobs, "stage", stage)
+    jobs.judge_changes(spark, tables("sf0.001"))
+    assert "item_key" in kept["scope"] and not kept["scope"] & {"po_number", "reject_code", "product_family"}

@@ -429,6 +429,10 @@ def refresh_audit(
     return audit_status(spark, tables_dir, a, out_dir, loaded)
 
 
+# Columns of enriched inspections that neither de-duplication nor the judgement of an item depends on.
+NOT_JUDGED = ["po_number", "vendor_code", "division", "reject_code", "product_family", "product_family_key"]
+
+
 def judge_changes(
     spark: SparkSession, tables_dir: str, a: AuditSettings = AUDIT, s: IngestSettings = INGEST
 ) -> DataFrame:
@@ -438,20 +442,22 @@ def judge_changes(
     de-duplication group with a new row can change, so both judgements are
     computed for those items alone, from every row of the groups reaching them.
     The new rows, these items and their rows are staged under the job's
-    folder, so neither judgement repeats the work of the other.
+    folder, so neither judgement repeats the work of the other. Columns that
+    no judgement looks at are left behind before that.
     """
     history = src.read_audit_columns(spark, tables_dir)
     families = _families(spark, tables_dir)
     scratch = work_dir(spark, "judge_changes", run_key(tables_dir, a, s))
     added = G.number_after(_new_rows(spark, tables_dir, s).select(*CANONICAL_COLUMNS), history)
-    added = stage(added, os.path.join(scratch, "added"))
+    added = stage(added.select(*history.columns), os.path.join(scratch, "added"))
     stored = A.with_group_id(A.enrich_inspections(history, families, a), a).withColumn("_new", F.lit(False))
-    fresh = A.with_group_id(A.enrich_inspections(added.select(*history.columns), families, a), a)
+    fresh = A.with_group_id(A.enrich_inspections(added, families, a), a)
     fresh = fresh.withColumn("_new", F.lit(True))
-    rows = stored.unionByName(fresh)
+    rows = stored.unionByName(fresh).drop(*NOT_JUDGED)
     touched = fresh.select(A.GROUP_ID).distinct()
     keys, scope = A.rows_for_keys(rows, touched, "item_key")
     keys, scope = stage(keys, os.path.join(scratch, "keys")), stage(scope, os.path.join(scratch, "scope"))
+    scope = scope.withColumns({c: F.lit(None).cast(stored.schema[c].dataType) for c in NOT_JUDGED})
     enriched_cols = [c for c in stored.columns if c not in ("branch", A.GROUP_ID, "_new")]
     before = A.item_status(A.dedup_inspections(scope.where(~F.col("_new")).select(*enriched_cols), a), a)
     after = A.item_status(A.dedup_inspections(scope.select(*enriched_cols), a), a)
