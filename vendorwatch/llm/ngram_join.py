@@ -31,7 +31,7 @@ under any common order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +115,7 @@ def _hashed(documents: DataFrame, words: int, percent: int, stages: Stages) -> D
     rarity = documents.sparkSession.sparkContext.broadcast(_rarity(documents, words, stages))
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-         ("outline", pa.binary()), ("regions", pa.list_(pa.int64()))]
+         ("outline", pa.list_(pa.int64())), ("regions", pa.list_(pa.int64()))]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,19 +126,19 @@ def _hashed(documents: DataFrame, words: int, percent: int, stages: Stages) -> D
                 a.append(mix(own).sum(dtype=np.uint64))
                 b.append(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 shares = (own % np.uint64(OUTLINE_BITS)).astype(np.int64)
-                outlines.append(np.packbits(np.bincount(shares, minlength=OUTLINE_BITS) & 1).tobytes())
+                outlines.append(np.packbits(np.bincount(shares, minlength=OUTLINE_BITS) & 1).view(np.int64))
                 regions.append(_regions(own, rarity.value, percent))
             ends = np.cumsum([0, *map(len, regions)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(np.array(a, np.uint64).view(np.int64)),
                  pa.array(np.array(b, np.uint64).view(np.int64)),
-                 pa.array(outlines, pa.binary()),
+                 pa.array(outlines, pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(regions).view(np.int64)))],
                 schema=schema,
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, outline binary, regions array<long>"
+        run, "doc_id long, n_shingles long, set_a long, set_b long, outline array<long>, regions array<long>"
     )
 
 
@@ -155,28 +155,20 @@ def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "node long, shingles binary")
 
 
-def _maybe_near(pairs: DataFrame, outlines: DataFrame, within: float) -> DataFrame:
-    """The pairs (node, pivot) without those whose outlines or sizes already differ too much.
+def _may_link(within: float) -> Callable[[str, str], F.Column]:
+    """Whether two marks (n, outline) differ by no more than those of linked sets.
 
     Every shingle that only one of two sets holds changes one bit, so sets
     differ in at least as many shingles as their outlines in bits.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
-            most = batch.column("most").to_numpy()
-            near = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64) <= most
-            yield batch.select(["node", "pivot"]).filter(pa.array(near))
-
-    most = F.floor(within * (F.col("n") + F.col("m")) / (2 - within) + 1e-6)
-    both = pairs.join(outlines.select("node", "n", F.col("outline").alias("x")), "node").join(
-        outlines.select(F.col("node").alias("pivot"), F.col("n").alias("m"), F.col("outline").alias("y")), "pivot"
-    )
-    both = both.withColumn("most", most).where(F.abs(F.col("n") - F.col("m")) <= F.col("most"))
-    return both.select("node", "pivot", "x", "y", "most").mapInArrow(run, "node long, pivot long")
+    def check(mark: str, other: str) -> F.Column:
+        x, y = F.col(mark), F.col(other)
+        most = F.floor(within * (x["n"] + y["n"]) / (2 - within) + 1e-6)
+        changed = [F.bit_count(x["outline"][i].bitwiseXOR(y["outline"][i])) for i in range(OUTLINE_BITS // 64)]
+        return (F.abs(x["n"] - y["n"]) <= most) & (sum(changed[1:], changed[0]) <= most)
+
+    return check
 
 
 def _distances(near: DataFrame, documents: DataFrame, words: int, stages: Stages) -> DataFrame:
@@ -226,25 +218,27 @@ def ngram_groups(documents: DataFrame, words: int = 3, percent: int = 90) -> Dat
     inside = (
         hashed.withColumnRenamed("doc_id", "node")
         .join(classes.select("set_a", "set_b", "node"), ["set_a", "set_b", "node"], "left_semi")
-        .select("node", F.explode("regions").alias("region"))
+        .select("node", F.col("n_shingles").alias("n"), F.explode("regions").alias("region"))
     )
-    members = shared_regions(inside, stages)
-    nodes = members.select(F.col("node").alias("doc_id")).distinct()
-    outlines = hashed.join(nodes, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "outline")
-    outlines = stages.write(outlines.dropDuplicates(["node"]))
     within = (100 - percent) / 100
+    members = shared_regions(inside, within, stages)
+    nodes = members.select(F.col("node").alias("doc_id")).distinct()
+    marks = hashed.join(nodes, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("node"), F.struct(F.col("n_shingles").alias("n"), "outline").alias("mark")
+    )
+    marks = stages.write(marks.dropDuplicates(["node"]))
 
     def measure(pairs: DataFrame) -> DataFrame:
-        return _distances(stages.write(_maybe_near(pairs, outlines, within)), documents, words, stages)
+        return _distances(stages.write(pairs), documents, words, stages)
 
-    groups = link_within_regions(members, measure, within, stages, metric=True)
+    groups = link_within_regions(members, marks, _may_link(within), measure, within, stages)
     of_class = classes.join(groups, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id")
     )
     result = hashed.select("doc_id", "n_shingles", "set_a", "set_b").join(of_class, ["set_a", "set_b"], "left")
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
     result = stages.write(result.select("doc_id", "n_shingles", alone.alias("component_id")))
-    stages.drop(hashed, members, outlines)
+    stages.drop(hashed, members, marks)
     return result
 
 
